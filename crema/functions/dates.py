@@ -7,8 +7,8 @@ second one or two; fields a style lacks default to 1970-01-01 00:00:00; an
 impossible date or time gives NULL. Each valid text fits exactly one style.
 
 Everything is built from native Spark expressions (regular expressions and
-``try_make_timestamp_ntz``), so it runs inside whole-stage code generation and
-does not depend on the session time zone.
+``try_make_timestamp_ntz``, and the zone-free text of TIMESTAMP_NTZ), so it runs
+inside whole-stage code generation and does not depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -89,15 +89,14 @@ def style_fields(style: str) -> list[str]:
     return [t for t in _tokens(style) if t in _FIELDS]
 
 
-def spark_pattern(style: str) -> str:
-    """Spark datetime pattern writing a style with two-digit fields (literals quoted)."""
-    out = []
-    for tok in _tokens(style):
-        if tok in _FIELDS or tok in " -/:":
-            out.append(tok)
-        else:
-            out.append(f"'{tok}'")
-    return "".join(out)
+# Text of a TIMESTAMP_NTZ cast to string, and where each field sits in it.
+_TS_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d+)?$"
+_GROUPS = {"yyyy": "$1", "MM": "$2", "dd": "$3", "HH": "$4", "mm": "$5", "ss": "$6"}
+
+
+def style_template(style: str) -> str:
+    """Replacement template writing a style from the text of a timestamp."""
+    return "".join(_GROUPS.get(t, t) for t in _tokens(style))
 
 
 def _check_style(style: str) -> str:
@@ -181,14 +180,24 @@ def is_date(col) -> Column:
     return normalize_times(col).isNotNull()
 
 
+def _format_with(ts: Column, template: Column) -> Column:
+    # Casting TIMESTAMP_NTZ to text is zone-free and yields every field with
+    # two digits; one rewrite then lays the fields out in the style.
+    return F.regexp_replace(ts.cast("string"), F.lit(_TS_TEXT), template)
+
+
 def format_time(col, style: str) -> Column:
-    """Write a timestamp in a style with two-digit fields."""
-    return F.date_format(_as_col(col), spark_pattern(_check_style(style)))
+    """Write a timestamp in a style with two-digit fields.
+
+    Built from the zone-free text of the value, so the session time zone
+    plays no part (a TIMESTAMP_NTZ in a daylight-saving gap prints as stored).
+    """
+    return _format_with(_as_col(col), F.lit(style_template(_check_style(style))))
 
 
 def _format_in(ts: Column, style: Column) -> Column:
-    patterns = _map({s: spark_pattern(s) for s in STYLES})
-    return F.call_function("date_format", ts, F.try_element_at(patterns, style))
+    templates = _map({s: style_template(s) for s in STYLES})
+    return _format_with(ts, F.try_element_at(templates, style))
 
 
 def reformat_time(col, to: str, source: str | None = None) -> Column:
@@ -226,11 +235,13 @@ def time_parts(col) -> dict[str, Column]:
 
 
 def date_text(col) -> Column:
-    return F.date_format(_as_col(col), "yyyy-MM-dd")
+    """``yyyy-MM-dd`` text of a timestamp."""
+    return format_time(col, "yyyy-MM-dd")
 
 
 def time_text(col) -> Column:
-    return F.date_format(_as_col(col), "HH:mm:ss")
+    """``HH:mm:ss`` text of a timestamp (fractions dropped)."""
+    return format_time(col, "HH:mm:ss")
 
 
 def weekday_info(col) -> dict[str, Column]:

@@ -30,15 +30,36 @@ def day_start(day: dt.date, offset_days: int = 0) -> Column:
     the Parquet scan.
     """
     d = day + dt.timedelta(days=offset_days)
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    return ntz_lit(dt.datetime(d.year, d.month, d.day))
+
+
+def ntz_lit(value) -> Column:
+    """A TIMESTAMP_NTZ literal. Built from text, so the session time zone plays no part."""
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def date_lit(day: dt.date, offset_days: int = 0) -> Column:
     return F.lit(day + dt.timedelta(days=offset_days))
 
 
+def _second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("SECOND", start, end)
+    """Whole seconds from ``start`` to ``end`` (negative when end is earlier).
+
+    Each time is taken to its whole second and the two are subtracted, on the
+    calendar fields of the TIMESTAMP_NTZ values, so no time zone (and no
+    daylight-saving gap) plays a part.
+    """
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("bigint")
+    return days * 86400 + (_second_of_day(end) - _second_of_day(start)).cast("bigint")
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crema.operators.common import bounded_broadcast, date_lit, day_start, seconds_between
+from crema.operators.common import bounded_broadcast, date_lit, day_start, ntz_lit, seconds_between
 from crema.operators.schemas import (
     CHANNEL_LABELS,
     COMMODITY_GROUPS,
@@ -245,8 +245,7 @@ def event_funnel(events: DataFrame, start, end, stages=APP_FUNNEL_STAGES) -> Dat
     the presence of a stage counts.
     """
     window = events.where(
-        (F.col("event_time") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("event_time") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("event_time") >= ntz_lit(start)) & (F.col("event_time") < ntz_lit(end))
     )
     flags = stage_flags(window, ["member_id"], stages).select(*reached_columns(len(stages)))
     counts = flags.agg(*[F.count_if(F.col(f"r{k}")).alias(f"c{k}") for k in range(1, len(stages) + 1)])
