@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from crema.operators.common import date_lit, day_start, seconds_between
 from crema.operators.schemas import DEFAULT_AS_OF, RULES, SPEND, Rules, as_date
 
-# Relative standard deviation of the distinct-member sketch (about 1%).
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-member sketch (about 0.5%).
+DISTINCT_RSD = 0.005
 # Accuracy of percentile_approx: rank error at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
