@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 
 import duckdb
 
@@ -36,9 +37,11 @@ def rows(records) -> list:
 
 
 def duck(folder: str):
+    """DuckDB views over a folder holding ``<table>.parquet`` files or ``<table>/`` folders."""
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        path = f"{folder}/{t}.parquet" if os.path.exists(f"{folder}/{t}.parquet") else f"{folder}/{t}/*.parquet"
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
