@@ -45,8 +45,15 @@ def row_checks(df: DataFrame, table: str) -> DataFrame:
     """``rows`` and ``repeated_rows`` (rows minus distinct rows) from one aggregate."""
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     totals = per_row.agg(F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("repeated"))
-    return _check(totals, table, "rows", F.col("rows")).unionByName(
-        _check(totals, table, "repeated_rows", F.col("repeated"))
+    both = totals.select(
+        F.stack(F.lit(2), F.lit("rows"), F.col("rows"), F.lit("repeated_rows"), F.col("repeated")).alias(
+            "check", "value"
+        )
+    )
+    return both.select(
+        F.lit(table).alias("table_name"),
+        "check",
+        F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("rows"),
     )
 
 

@@ -3,7 +3,8 @@
 Every feature ends in ``groupBy("member_id")``, so all feature frames come out
 hash-partitioned on the same key; the profile is then the member attributes
 left-joined to each of them, which needs one shuffle of the members table and
-none of the (already aggregated) features. Aggregation happens before every
+none of the (already aggregated) features. The three grant features come from
+one pass over the grants. Aggregation happens before every
 join, and each aggregate here supports partial (map-side) aggregation, so a
 member holding a large share of the rows is combined on the map side first.
 
@@ -53,10 +54,43 @@ def order_features(
     them has a line. With ``as_written`` an order counts and pays once per line
     row (at least once), as the original join-then-count query did.
 
-    Plan: lines are combined per order (one shuffle on order_id), joined to the
-    orders on order_id, exploded back to at most one row per distinct
-    commodity, and aggregated per member with partial aggregation.
+    The order statistics and the goods are separate aggregates joined on
+    member_id (both already partitioned by it). A query that does not use
+    ``fav_goods`` therefore never reads the order lines: the optimizer drops
+    the goods join.
     """
+    if as_written:
+        return _order_features_per_line(orders, items)
+    stats = orders.groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.to_date(F.max("create_time")).alias("order_time"),
+        F.sum("pay_price").cast(SPEND).alias("order_money"),
+    )
+    return stats.join(order_goods(orders, items), "member_id", "left").select(
+        "member_id",
+        "order_count",
+        "order_time",
+        "order_money",
+        F.coalesce(F.col("goods"), F.array().cast("array<bigint>")).alias("fav_goods"),
+    )
+
+
+def order_goods(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per member with at least one known commodity: the distinct commodities, ascending.
+
+    Lines meet their order on order_id (lines of unknown orders drop out);
+    the per-member set is combined map-side, so a member with very many
+    lines sends at most one small set per task through the shuffle.
+    """
+    lines = items.where(F.col("commodity_id").isNotNull()).select("order_id", "commodity_id")
+    return (
+        lines.join(orders.select("order_id", "member_id"), "order_id", "inner")
+        .groupBy("member_id")
+        .agg(F.array_sort(F.collect_set("commodity_id")).alias("goods"))
+    )
+
+
+def _order_features_per_line(orders: DataFrame, items: DataFrame) -> DataFrame:
     per_order = order_lines_per_order(items)
     joined = orders.select("order_id", "member_id", "create_time", "pay_price").join(
         per_order, "order_id", "left"
@@ -69,16 +103,10 @@ def order_features(
         F.posexplode_outer("goods").alias("pos", "commodity_id"),
     )
     first = F.col("pos").isNull() | (F.col("pos") == 0)
-    if as_written:
-        count = F.sum(F.when(first, F.col("weight")))
-        money = F.sum(F.when(first, F.col("pay_price") * F.col("weight")))
-    else:
-        count = F.count(F.when(first, F.lit(1)))
-        money = F.sum(F.when(first, F.col("pay_price")))
     return rows.groupBy("member_id").agg(
-        count.cast("bigint").alias("order_count"),
+        F.sum(F.when(first, F.col("weight"))).cast("bigint").alias("order_count"),
         F.to_date(F.max("create_time")).alias("order_time"),
-        money.cast(SPEND).alias("order_money"),
+        F.sum(F.when(first, F.col("pay_price") * F.col("weight"))).cast(SPEND).alias("order_money"),
         F.array_sort(F.collect_set("commodity_id")).alias("fav_goods"),
     )
 
@@ -143,6 +171,49 @@ def recharge_amount(
     )
 
 
+def grant_features(grants: DataFrame, coupons: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Free-coupon days, other grant days and recharge money in one pass over the grants.
+
+    Same results as ``free_coupon_dates``, ``coupon_dates`` and
+    ``recharge_amount`` (a member without recharge grants and one whose
+    recharge coupons have no known price both get NULL money), from one scan
+    and two small shuffles: grants are first combined per (member, day), then
+    per member.
+    """
+    prices = coupons.where(F.col("coupon_price").isNotNull()).select(
+        F.col("id").alias("coupon_id"), "coupon_price"
+    )
+    priced = grants.join(bounded_broadcast(prices), "coupon_id", "left")
+    is_free = F.col("coupon_id") == rules.free_coupon_id
+    per_day = priced.groupBy("member_id", F.to_date("create_time").alias("day")).agg(
+        F.bool_or(is_free).alias("free"),
+        F.count_if(~is_free).cast("int").alias("n"),
+        F.sum(
+            F.when(
+                F.col("coupon_channel") == rules.recharge_channel,
+                F.col("coupon_price") * F.lit(Decimal("0.5")),
+            )
+        ).alias("recharge"),
+    )
+    dated = F.col("day").isNotNull()
+    out = per_day.groupBy("member_id").agg(
+        F.array_sort(F.collect_list(F.when(dated & F.col("free"), F.col("day")))).alias("free_days"),
+        F.array_sort(
+            F.collect_list(F.when(dated & (F.col("n") > 0), F.struct("day", "n")))
+        ).alias("other_days"),
+        F.sum("recharge").cast(RECHARGE).alias("charge_money"),
+    )
+    return out.select(
+        "member_id",
+        F.when(F.size("free_days") > 0, F.col("free_days")).alias("free_coupon_time"),
+        F.when(
+            F.size("other_days") > 0,
+            F.flatten(F.transform("other_days", lambda x: F.array_repeat(x["day"], x["n"]))),
+        ).alias("coupon_times"),
+        "charge_money",
+    )
+
+
 def delivery_duration(deliveries: DataFrame, *, as_written: bool = False) -> DataFrame:
     """Per member: seconds from pick-up to arrival of the latest completed delivery.
 
@@ -182,9 +253,7 @@ def build_profiles(tables, rules: Rules = RULES) -> DataFrame:
     profile = member_attributes(tables["members"])
     features = [
         order_features(tables["member_orders"], tables["order_items"]),
-        free_coupon_dates(tables["coupon_grants"], rules),
-        coupon_dates(tables["coupon_grants"], rules),
-        recharge_amount(tables["coupon_grants"], tables["coupons"], rules),
+        grant_features(tables["coupon_grants"], tables["coupons"], rules),
         delivery_duration(tables["deliveries"]),
         latest_feedback(tables["feedback"]),
     ]

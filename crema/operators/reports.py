@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crema.operators.common import bounded_broadcast, date_lit, day_start, ntz_lit, seconds_between
+from crema.operators.common import date_lit, day_start, ntz_lit, seconds_between
 from crema.operators.schemas import (
     CHANNEL_LABELS,
     COMMODITY_GROUPS,
@@ -557,7 +557,9 @@ def audience_event_activity(
 ) -> DataFrame:
     """Per audience member and event type: distinct events in ``[as_of - days, as_of)``.
 
-    The audience is broadcast only after a row-count check. Distinct event
+    The audience join is left to adaptive execution, which broadcasts the
+    audience when its measured size is small and keeps the shuffle join
+    otherwise (so the audience is not computed twice). Distinct event
     ids are counted with Spark's two-phase distinct aggregation, which first
     spreads rows over (member, type, event id), so one very active member does
     not end up in a single task.
@@ -568,7 +570,7 @@ def audience_event_activity(
         & (F.col("event_time") < day_start(as_of))
         & F.col("member_id").isNotNull()
     ).select("member_id", normalized_event_type().alias("event_type"), "event_id")
-    ids = bounded_broadcast(audience_ids.select("member_id").distinct())
+    ids = audience_ids.select("member_id").distinct()
     return (
         window.join(ids, "member_id", "left_semi")
         .groupBy("member_id", "event_type")
