@@ -143,20 +143,28 @@ def _parse_styles(col, styles) -> tuple[Column, Column]:
     """(style pattern text, parsed timestamp) of text in one of ``styles``.
 
     The text's shape key selects the style through a literal map; each field is
-    then the digit run at the position that style gives it. Both are a few
-    compact expressions, whatever the number of styles.
+    then the digit run at the position that style gives it. No shared part sits
+    under a conditional, so Spark evaluates the shape and the digit runs once
+    per row (common subexpressions), whatever the number of styles. A text of
+    no known shape gets a NULL year, which makes the timestamp NULL.
     """
     text = trimmed(col)
     shape = text_shape(text)
     digits = F.regexp_extract_all(text, F.lit(r"(\d+)"), 1)
     by_shape = {style_shape(s): s for s in styles}
+    known = F.try_element_at(_map({k: 0 for k in by_shape}), shape)
     values = {}
     for f in _FIELDS:
         positions = {k: style_fields(s).index(f) + 1 for k, s in by_shape.items() if f in style_fields(s)}
-        pos = F.try_element_at(_map(positions), shape) if positions else F.lit(None).cast("int")
-        values[f] = F.coalesce(F.try_element_at(digits, pos).cast("int"), F.lit(_DEFAULTS[f]))
+        if positions:
+            pos = F.try_element_at(_map(positions), shape)
+            value = F.coalesce(F.try_element_at(digits, pos).cast("int"), F.lit(_DEFAULTS[f]))
+        else:
+            value = F.lit(_DEFAULTS[f])
+        values[f] = value
+    values["yyyy"] = values["yyyy"] + known
+    ts = _from_fields(values)
     style = F.try_element_at(_map(by_shape), shape)
-    ts = F.when(style.isNotNull(), _from_fields(values))
     return F.when(ts.isNotNull(), style), ts
 
 
