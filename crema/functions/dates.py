@@ -183,6 +183,20 @@ def detect_style(col) -> Column:
     return _parse_styles(col, STYLES)[0]
 
 
+def normalize_time_columns(df, columns, suffix: str = "_time", style_suffix: str | None = None):
+    """Add a parsed timestamp (and optionally the detected style) for each text column.
+
+    ``normalize_time_columns(df, ["signup_text"], suffix="_at")`` adds
+    ``signup_text_at``; with ``style_suffix`` also ``signup_text<style_suffix>``.
+    """
+    out = df
+    for c in columns:
+        out = out.withColumn(f"{c}{suffix}", normalize_times(c))
+        if style_suffix:
+            out = out.withColumn(f"{c}{style_suffix}", detect_style(c))
+    return out
+
+
 def is_date(col) -> Column:
     """True when the text parses in one of the styles; false for NULL and junk."""
     return normalize_times(col).isNotNull()

@@ -117,6 +117,28 @@ def with_share(report: DataFrame, value: str, code: str, labels: dict) -> DataFr
     )
 
 
+# Member heat categories in dashboard order.
+HEAT_CATEGORIES = ("registered", "completed", "ordered_once", "ordered_again", "with_coupon")
+
+
+def member_heat_shares(
+    members: DataFrame, orders: DataFrame, grants: DataFrame, rules: Rules = RULES
+) -> DataFrame:
+    """The member heat counts as (category, members, share_pct), as the heat pie shows them.
+
+    The categories overlap, so shares are of their sum, as the chart draws them.
+    """
+    heat = member_heat(members, orders, grants, rules)
+    args = []
+    for c in HEAT_CATEGORIES:
+        args += [F.lit(c), F.col(c)]
+    rows = heat.select(F.stack(F.lit(len(HEAT_CATEGORIES)), *args).alias("category", "members"))
+    total = F.sum("members").over(Window.partitionBy())
+    return rows.select(
+        "category", "members", F.try_divide(F.col("members") * F.lit(100.0), total).alias("share_pct")
+    )
+
+
 def distribution_shares(members: DataFrame) -> DataFrame:
     """Sex and channel distributions with labels and share of all members."""
     sex = with_share(sex_distribution(members), "members", "sex", SEX_LABELS)

@@ -57,6 +57,12 @@ def member_overview_report(spark: SparkSession, source: str, out: str | None = N
     )
 
 
+def member_heat_shares(spark: SparkSession, source: str) -> DataFrame:
+    """Member heat categories with their share, for the heat pie chart."""
+    t = load_tables(spark, source)
+    return R.member_heat_shares(t.members, t.member_orders, t.coupon_grants)
+
+
 def distribution_shares(spark: SparkSession, source: str) -> DataFrame:
     """Sex and channel distributions with labels and percent of all members."""
     return R.distribution_shares(load_tables(spark, source).members)
@@ -221,6 +227,16 @@ SELECT (SELECT list({{'sex': sex, 'members': members}} ORDER BY sex NULLS FIRST)
 FROM ({SUBSCRIPTION_COUNTS_SQL}) s, ({MEMBER_HEAT_SQL}) h
 """
 
+MEMBER_HEAT_SHARES_SQL = f"""
+WITH h AS ({MEMBER_HEAT_SQL}),
+c AS (SELECT 'registered' AS category, registered AS members FROM h
+      UNION ALL SELECT 'completed', completed FROM h
+      UNION ALL SELECT 'ordered_once', ordered_once FROM h
+      UNION ALL SELECT 'ordered_again', ordered_again FROM h
+      UNION ALL SELECT 'with_coupon', with_coupon FROM h)
+SELECT category, members, 100.0 * members / nullif(sum(members) OVER (), 0) AS share_pct FROM c
+"""
+
 DISTRIBUTION_SHARES_SQL = """
 SELECT 'sex' AS dimension, sex AS code,
        CASE sex WHEN 1 THEN 'male' WHEN 2 THEN 'female' WHEN -1 THEN 'unknown' END AS label,
