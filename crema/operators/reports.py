@@ -579,12 +579,12 @@ def audience_event_activity(
 ) -> DataFrame:
     """Per audience member and event type: distinct events in ``[as_of - days, as_of)``.
 
-    The audience join is left to adaptive execution, which broadcasts the
-    audience when its measured size is small and keeps the shuffle join
-    otherwise (so the audience is not computed twice). Distinct event
-    ids are counted with Spark's two-phase distinct aggregation, which first
-    spreads rows over (member, type, event id), so one very active member does
-    not end up in a single task.
+    Events are counted first, with Spark's two-phase distinct aggregation:
+    rows are spread over (member, type, event id), so a member with a large
+    share of all events is split across tasks, and only one row per member and
+    type reaches the join with the audience. That join is then between two
+    small frames; adaptive execution broadcasts the audience when it measures
+    it small.
     """
     as_of = as_date(as_of)
     window = events.where(
@@ -592,9 +592,8 @@ def audience_event_activity(
         & (F.col("event_time") < day_start(as_of))
         & F.col("member_id").isNotNull()
     ).select("member_id", normalized_event_type().alias("event_type"), "event_id")
-    ids = audience_ids.select("member_id").distinct()
-    return (
-        window.join(ids, "member_id", "left_semi")
-        .groupBy("member_id", "event_type")
-        .agg(F.count_distinct("event_id").alias("events"))
+    counts = window.groupBy("member_id", "event_type").agg(
+        F.count_distinct("event_id").alias("events")
     )
+    ids = audience_ids.select("member_id").distinct()
+    return counts.join(ids, "member_id", "left_semi")

@@ -218,8 +218,9 @@ FROM (SELECT row_id, {_SIGNUP_TS} AS ts, {_SIGNUP_STYLE} AS s FROM store_signups
 """
 
 TIME_PARTS_SQL = """
-SELECT order_id, year(create_time) AS year, month(create_time) AS month, day(create_time) AS day,
-       hour(create_time) AS hour, minute(create_time) AS minute, second(create_time) AS second
+SELECT order_id, CAST(year(create_time) AS INTEGER) AS year, CAST(month(create_time) AS INTEGER) AS month,
+       CAST(day(create_time) AS INTEGER) AS day, CAST(hour(create_time) AS INTEGER) AS hour,
+       CAST(minute(create_time) AS INTEGER) AS minute, CAST(second(create_time) AS INTEGER) AS second
 FROM member_orders
 """
 
@@ -230,7 +231,7 @@ FROM members
 """
 
 WEEKDAY_INFO_SQL = f"""
-SELECT order_id, isodow(create_time) AS weekday_no,
+SELECT order_id, CAST(isodow(create_time) AS INTEGER) AS weekday_no,
        {list(D.WEEKDAY_CN)}[isodow(create_time)] AS name_cn,
        {list(D.WEEKDAY_EN)}[isodow(create_time)] AS name_en,
        {list(D.WEEKDAY_SHORT)}[isodow(create_time)] AS name_short

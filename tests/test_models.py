@@ -6,7 +6,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from crema.operators.analytics import propensity_features
 from crema.plans import analytics_jobs as J
