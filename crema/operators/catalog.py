@@ -129,8 +129,9 @@ def tag_overlap(
     Computed as the co-occurrence (Gram) matrix of the member-by-tag 0/1
     matrix: each member row is exploded once per tag it holds (never into
     pairs), carrying its full 0/1 vector, and the vectors are summed per held
-    tag. The aggregate has one group per tag and combines map-side, so the
-    shuffle is tiny whatever the number of members. Pairs are ordered so that
+    tag. The explode and the partial sums happen in the scan's tasks, so each
+    task sends at most one row per tag through the single shuffle, whatever
+    the number of members. Pairs are ordered so that
     (group, tag) of the first sorts before the second.
     """
     n = len(catalog)
