@@ -125,21 +125,23 @@ class Tag:
         is_array = isinstance(dtype, T.ArrayType)
         elem = dtype.elementType if is_array else dtype
 
-        def on_values(test):
-            return F.exists(col, test) if is_array else test(col)
-
         kind = "match" if self.type == "notMatch" else self.type
         if kind == "exists":
             return col.isNotNull() & (F.size(col) > 0) if is_array else col.isNotNull()
         if kind == "rangeBoth":
             lo, hi = _range_bounds(self.value, elem)
-            return on_values(lambda x: (x >= F.lit(lo)) & (x <= F.lit(hi)))
-        v = _convert(self.value, elem)
+            if is_array:
+                # one element must meet both bounds
+                return F.exists(col, lambda x: (x >= F.lit(lo)) & (x <= F.lit(hi)))
+            return (col >= F.lit(lo)) & (col <= F.lit(hi))
+        v = F.lit(_convert(self.value, elem))
+        # On arrays the one-sided tests reduce to the largest or smallest element,
+        # and equality to array_contains: built-ins that stay in generated code.
         if kind == "match":
-            return on_values(lambda x: x == F.lit(v))
+            return F.array_contains(col, v) if is_array else col == v
         if kind == "rangeGte":
-            return on_values(lambda x: x >= F.lit(v))
-        return on_values(lambda x: x <= F.lit(v))
+            return (F.array_max(col) if is_array else col) >= v
+        return (F.array_min(col) if is_array else col) <= v
 
     def holds(self, schema: T.StructType) -> Column:
         """Two-valued predicate: the tag holds (for notMatch: match holds)."""
