@@ -161,3 +161,25 @@ def test_empty_inputs(spark, shop):
     series = R.growth_series(empty["members"], empty["member_orders"]).collect()
     assert len(series) == 9 and all(r.gmv_running == Decimal("0.00") for r in series)
     assert R.opening_gmv(empty["member_orders"]).first().gmv == Decimal("0.00")
+
+
+@pytest.mark.parametrize(
+    "offset, limit, expected",
+    [(0, 2, [1, 2]), (2, 2, [3, 4]), (2, None, [3, 4, 6, 7]), (5, 10, [7]), (9, 3, [])],
+)
+def test_audience_page(shop, offset, limit, expected):
+    audience = A.select_audience(P.build_profiles(shop), [])
+    page = A.audience_page(audience, offset=offset, limit=limit)
+    assert page.columns == ["member_id", "phone"]
+    assert [r.member_id for r in page.collect()] == expected
+
+
+def test_audience_sizes_in_one_pass(shop):
+    sizes = {
+        r.selection: r.members
+        for r in A.audience_sizes(
+            P.build_profiles(shop),
+            {"all": [], "it's quoted": [("sex", "1", "match")], "none": [("favGoods", "99", "match")]},
+        ).collect()
+    }
+    assert sizes == {"all": 6, "it's quoted": 2, "none": 0}
