@@ -302,12 +302,22 @@ def stream_audience_events(
 
 # Tables read as streams by the profile refresh; coupons is a fixed dimension.
 GROWING_TABLES = ("members", "member_orders", "order_items", "coupon_grants", "deliveries", "feedback")
-# Buckets of the profile table; an upsert rewrites only the buckets it touches.
+# Column each landed table is bucketed by: the member, or for order lines the order.
+LANDING_KEYS = {
+    "members": "id",
+    "member_orders": "member_id",
+    "order_items": "order_id",
+    "coupon_grants": "member_id",
+    "deliveries": "member_id",
+    "feedback": "member_id",
+}
+# Hash buckets of the landed rows and of the profile table. A batch reads and
+# rewrites only the buckets of the members it touches.
 PROFILE_BUCKETS = 64
 
 
-def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(PROFILE_BUCKETS)).cast("int")
+def _bucket(col: str, buckets: int = PROFILE_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 def _envelope(df: DataFrame, name: str) -> DataFrame:
@@ -324,23 +334,27 @@ def stream_profile_refresh(
     out: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    buckets: int = PROFILE_BUCKETS,
 ) -> DataFrame:
     """Keep the profile table current as member, order, line, grant, delivery and
     feedback rows arrive.
 
     The six growing tables stream into one query. Each micro-batch
 
-    1. lands its rows in per-table landing folders, one folder per batch id
-       (a replay overwrites the same folder, so nothing is landed twice);
-    2. finds the members it touches (order lines via their landed orders);
-    3. rebuilds those members' profiles from everything landed so far, with
-       the same operators as the batch build;
-    4. upserts them: the profile table is partitioned into hash buckets of
-       member_id, and only touched buckets are rewritten, from a staged copy.
-
-    Because every step is a deterministic function of the landed rows, the
-    final table equals a batch build over all input, whatever the batch
-    boundaries and however often the job stops and restarts.
+    1. lands its rows in per-table landing folders, partitioned by batch id
+       and by hash bucket of the member (order lines: of the order, with an
+       order-to-member index bucketed the same way); a replay overwrites its
+       own batch folder, so nothing is landed twice;
+    2. finds the members it touches (order lines via the order index);
+    3. rebuilds those members' profiles from everything landed so far, reading
+       only the touched buckets, with the same operators as the batch build;
+    4. upserts them: the profile table is partitioned into the same buckets
+       and only touched buckets are rewritten, from a staged copy.
+
+    Every step is a deterministic function of the landed rows, so the final
+    table equals a batch build over all input, whatever the batch boundaries
+    and however often the job stops and restarts. The work of a batch grows
+    with the buckets it touches, not with the history.
     """
     folder = stream_folder(spark, "profile_refresh", source, out)
     landing, table = f"{folder}/landing", f"{folder}/profiles"
@@ -353,74 +367,89 @@ def stream_profile_refresh(
     for s in streams[1:]:
         unioned = unioned.unionByName(s)
 
-    def landed(name: str) -> DataFrame:
-        cols = [f.name for f in SCHEMAS[name].fields]
-        if not _exists(spark, f"{landing}/{name}"):
-            return spark.createDataFrame([], SCHEMAS[name])
-        return spark.read.parquet(f"{landing}/{name}").select(*cols)
+    def landed(name: str, wanted: list[int], cols: list[str] | None = None) -> DataFrame:
+        cols = cols or [f.name for f in SCHEMAS[name].fields]
+        path = f"{landing}/{name}"
+        if not wanted or not _exists(spark, path):
+            schema = SCHEMAS.get(name)
+            if schema is None:
+                return spark.createDataFrame([], "order_id bigint, member_id bigint").select(*cols)
+            return spark.createDataFrame([], schema).select(*cols)
+        return spark.read.parquet(path).where(F.col("bucket").isin(wanted)).select(*cols)
+
+    def bucket_list(df: DataFrame, key: str) -> list[int]:
+        return [r[0] for r in df.select(_bucket(key, buckets)).distinct().collect()]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        staged = []
         try:
             for t in GROWING_TABLES:
                 rows = batch.where(F.col("table") == t).select(f"{t}.*")
-                rows.write.mode("overwrite").parquet(f"{landing}/{t}/batch_id={batch_id}")
-            tables = {t: landed(t) for t in GROWING_TABLES}
-            tables["coupons"] = coupons
-            direct = [
-                batch.where(F.col("table") == "members").select(F.col("members.id").alias("member_id"))
-            ] + [
-                batch.where(F.col("table") == t).select(F.col(f"{t}.member_id").alias("member_id"))
-                for t in ("member_orders", "coupon_grants", "deliveries", "feedback")
-            ]
-            via_lines = (
-                tables["member_orders"]
-                .join(
-                    batch.where(F.col("table") == "order_items").select(
-                        F.col("order_items.order_id").alias("order_id")
-                    ),
-                    "order_id",
-                    "left_semi",
+                (
+                    rows.withColumn("bucket", _bucket(LANDING_KEYS[t], buckets))
+                    .write.mode("overwrite")
+                    .partitionBy("bucket")
+                    .parquet(f"{landing}/{t}/batch_id={batch_id}")
                 )
+            orders_in_batch = batch.where(F.col("table") == "member_orders").select("member_orders.*")
+            (
+                orders_in_batch.select("order_id", "member_id")
+                .withColumn("bucket", _bucket("order_id", buckets))
+                .write.mode("overwrite")
+                .partitionBy("bucket")
+                .parquet(f"{landing}/order_index/batch_id={batch_id}")
+            )
+            item_orders = batch.where(F.col("table") == "order_items").select(
+                F.col("order_items.order_id").alias("order_id")
+            )
+            via_lines = (
+                landed("order_index", bucket_list(item_orders, "order_id"), ["order_id", "member_id"])
+                .join(item_orders, "order_id", "left_semi")
                 .select("member_id")
             )
-            touched = via_lines
-            for d in direct:
-                touched = touched.unionByName(d)
-            touched = touched.where(F.col("member_id").isNotNull()).distinct()
-            staging = f"{folder}/_staging/touched-{batch_id}"
-            touched.write.mode("overwrite").parquet(staging)
-            touched = bounded_broadcast(spark.read.parquet(staging))
-
-            def only_touched(df: DataFrame, key: str = "member_id") -> DataFrame:
-                return df.join(touched.withColumnRenamed("member_id", key), key, "left_semi")
-
-            restricted = {
-                "members": only_touched(tables["members"], "id"),
-                "member_orders": only_touched(tables["member_orders"]),
-                "coupon_grants": only_touched(tables["coupon_grants"]),
-                "deliveries": only_touched(tables["deliveries"]),
-                "feedback": only_touched(tables["feedback"]),
-                "coupons": coupons,
-            }
-            restricted["order_items"] = tables["order_items"].join(
-                restricted["member_orders"].select("order_id"), "order_id", "left_semi"
+            touched = via_lines.unionByName(
+                batch.where(F.col("table") == "members").select(F.col("members.id").alias("member_id"))
+            )
+            for t in ("member_orders", "coupon_grants", "deliveries", "feedback"):
+                touched = touched.unionByName(
+                    batch.where(F.col("table") == t).select(F.col(f"{t}.member_id").alias("member_id"))
+                )
+            touched_path = f"{folder}/_staging/touched-{batch_id}"
+            staged.append(touched_path)
+            touched.where(F.col("member_id").isNotNull()).distinct().write.mode("overwrite").parquet(
+                touched_path
+            )
+            touched = bounded_broadcast(spark.read.parquet(touched_path))
+            member_buckets = bucket_list(touched, "member_id")
+
+            def only_touched(name: str) -> DataFrame:
+                key = LANDING_KEYS[name]
+                return landed(name, member_buckets).join(
+                    touched.withColumnRenamed("member_id", key), key, "left_semi"
+                )
+
+            restricted = {t: only_touched(t) for t in ("members", "member_orders", "coupon_grants", "deliveries", "feedback")}
+            restricted["coupons"] = coupons
+            order_ids = restricted["member_orders"].select("order_id")
+            restricted["order_items"] = landed("order_items", bucket_list(order_ids, "order_id")).join(
+                order_ids, "order_id", "left_semi"
             )
-            rebuilt = P.build_profiles(restricted).withColumn("bucket", _bucket("member_id"))
-            buckets = touched.select(_bucket("member_id").alias("bucket")).distinct()
+            rebuilt = P.build_profiles(restricted).withColumn("bucket", _bucket("member_id", buckets))
             merged = rebuilt
             if _exists(spark, table):
                 kept = (
                     spark.read.parquet(table)
-                    .join(F.broadcast(buckets), "bucket", "left_semi")
+                    .where(F.col("bucket").isin(member_buckets))
                     .join(touched, "member_id", "left_anti")
                 )
                 merged = kept.select(*rebuilt.columns).unionByName(rebuilt)
-            staged_path = f"{folder}/_staging/profiles-{batch_id}"
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(staged_path)
-            _overwrite_partitions(spark.read.parquet(staged_path), table, "bucket")
-            _delete(spark, staged_path)
-            _delete(spark, staging)
+            profiles_path = f"{folder}/_staging/profiles-{batch_id}"
+            staged.append(profiles_path)
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(profiles_path)
+            _overwrite_partitions(spark.read.parquet(profiles_path), table, "bucket")
+            for path in staged:
+                _delete(spark, path)
         finally:
             batch.unpersist()
 
