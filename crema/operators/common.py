@@ -63,3 +63,30 @@ def seconds_between(start: Column, end: Column) -> Column:
     return days * 86400 + (_second_of_day(end) - _second_of_day(start)).cast("bigint")
 
 
+
+
+_WIDE = "decimal(38,0)"
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, as decimal(38,0).
+
+    Built from calendar fields, so no time zone plays a part.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast(_WIDE)
+    within = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("decimal(38,6)") + F.date_part(
+        F.lit("SECOND"), ts
+    ).cast("decimal(38,6)")
+    return (days * F.lit(86_400_000_000).cast(_WIDE) + within * F.lit(1_000_000)).cast(_WIDE)
+
+
+def latest_first_key(first: Column, second: Column) -> Column:
+    """One exact ordering key for "greatest ``first``, then greatest ``second``".
+
+    ``epoch_micros(first) * 10^17 + epoch_micros(second) + 5 * 10^16`` fits in
+    decimal(38,0) for years 385 to 3550, and a fixed-width key lets ``max_by``
+    run as a hash aggregate (a struct key would force a sort-based one).
+    """
+    return (
+        epoch_micros(first) * F.lit(10**17).cast(_WIDE) + epoch_micros(second) + F.lit(5 * 10**16).cast(_WIDE)
+    ).cast(_WIDE)

@@ -19,7 +19,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crema.operators.common import bounded_broadcast, seconds_between
+from crema.operators.common import bounded_broadcast, latest_first_key, seconds_between
 from crema.operators.schemas import PROFILE_SCHEMA, RECHARGE, RULES, SPEND, Rules
 
 
@@ -229,7 +229,7 @@ def delivery_duration(deliveries: DataFrame, *, as_written: bool = False) -> Dat
     return done.groupBy("member_id").agg(
         F.max_by(
             seconds_between(F.col("pick_time"), F.col("arrive_time")),
-            F.struct("arrive_time", "pick_time"),
+            latest_first_key(F.col("arrive_time"), F.col("pick_time")),
         ).alias("over_time")
     )
 

@@ -183,3 +183,19 @@ def test_audience_sizes_in_one_pass(shop):
         ).collect()
     }
     assert sizes == {"all": 6, "it's quoted": 2, "none": 0}
+
+
+def test_latest_delivery_breaks_ties_on_pick_up(spark):
+    from conftest import frame, ts
+
+    rows = [
+        dict(member_id=1, pick_time=ts("2019-11-01 10:00:00"), arrive_time=ts("2019-11-01 10:30:00")),
+        dict(member_id=1, pick_time=ts("2019-11-01 10:10:00"), arrive_time=ts("2019-11-01 10:30:00")),
+        dict(member_id=1, pick_time=ts("2019-11-01 10:20:00.5"), arrive_time=ts("2019-11-01 10:29:59.999999")),
+        dict(member_id=2, pick_time=ts("1969-12-31 23:00:00"), arrive_time=ts("1970-01-01 00:10:00")),
+        dict(member_id=2, pick_time=ts("1969-12-31 23:59:00"), arrive_time=ts("1969-12-31 23:59:30")),
+        dict(member_id=3, pick_time=ts("2019-11-02 10:00:00"), arrive_time=ts("2019-11-02 09:59:00")),
+        dict(member_id=4, pick_time=None, arrive_time=ts("2019-11-02 09:59:00")),
+    ]
+    got = {r.member_id: r.over_time for r in P.delivery_duration(frame(spark, "deliveries", rows)).collect()}
+    assert got == {1: 1200, 2: 4200, 3: -60}
