@@ -8,8 +8,8 @@ one pass over the grants. Aggregation happens before every
 join, and each aggregate here supports partial (map-side) aggregation, so a
 member holding a large share of the rows is combined on the map side first.
 
-``as_written=True`` variants reproduce the numbers of the original queries,
-which count an order once per line and multiply profile rows.
+``as_written=True`` variants reproduce the legacy report numbers, which count
+an order once per line and multiply profile rows, for reconciling old figures.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def order_features(
     Orders of any status count, each once. ``fav_goods`` holds the distinct
     commodities of the member's orders, ascending, and is empty when none of
     them has a line. With ``as_written`` an order counts and pays once per line
-    row (at least once), as the original join-then-count query did.
+    row (at least once), as the legacy reports did.
 
     The order statistics and the goods are separate aggregates joined on
     member_id (both already partitioned by it). A query that does not use
@@ -263,7 +263,7 @@ def build_profiles(tables, rules: Rules = RULES) -> DataFrame:
 
 
 def build_profiles_as_written(tables, rules: Rules = RULES) -> DataFrame:
-    """The profile as the original queries computed it, for reconciling old numbers.
+    """The legacy profile, for reconciling old numbers.
 
     Orders count once per line; a member gets one row per free-coupon grant
     times one row per feedback item; delivery time is latest arrival minus

@@ -505,7 +505,7 @@ def growth_series(members: DataFrame, orders: DataFrame, as_of=DEFAULT_AS_OF, da
 def growth_series_as_written(
     members: DataFrame, orders: DataFrame, as_of=DEFAULT_AS_OF, days: int = 8
 ) -> DataFrame:
-    """The growth series as originally computed: only days with both sign-ups and
+    """The legacy growth series: only days with both sign-ups and
     orders, highest ids as totals, and GMV running over the kept days only."""
     growth = daily_member_growth(members, as_of, days)
     gmv = daily_gmv(orders, as_of, days)

@@ -90,7 +90,7 @@ def profile_build(spark: SparkSession, source: str, out: str | None = None) -> D
 
 
 def profile_build_as_written(spark: SparkSession, source: str) -> DataFrame:
-    """The profile with the original queries' row multiplication and double counting."""
+    """The legacy profile, with its row multiplication and double counting, for reconciling old numbers."""
     return P.build_profiles_as_written(load_tables(spark, source).load_all(PROFILE_SOURCES))
 
 

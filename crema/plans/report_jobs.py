@@ -165,7 +165,7 @@ def growth_series_report(
 
 
 def growth_series_as_written(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The growth series as originally computed (days with both sign-ups and orders)."""
+    """The legacy growth series: only days with both sign-ups and orders."""
     t = load_tables(spark, source)
     return R.growth_series_as_written(t.members, t.member_orders, as_of)
 
