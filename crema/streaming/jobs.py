@@ -311,12 +311,13 @@ LANDING_KEYS = {
     "deliveries": "member_id",
     "feedback": "member_id",
 }
-# Hash buckets of the landed rows and of the profile table. A batch reads and
-# rewrites only the buckets of the members it touches.
-PROFILE_BUCKETS = 64
+# Members per hash bucket aimed for when a profile refresh first starts; the
+# bucket count (a power of two, at most MAX_BUCKETS) is then kept for good.
+MEMBERS_PER_BUCKET = 250_000
+MAX_BUCKETS = 4096
 
 
-def _bucket(col: str, buckets: int = PROFILE_BUCKETS) -> F.Column:
+def _bucket(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
@@ -328,13 +329,31 @@ def _envelope(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def _layout_buckets(spark: SparkSession, folder: str, source: str, buckets: int | None) -> int:
+    """Bucket count of a refresh output: chosen once, from the member count at
+    first start (or ``buckets``), and stored next to the output."""
+    path = f"{folder}/layout"
+    if _exists(spark, f"{path}/_SUCCESS"):
+        stored = spark.read.parquet(path).first()["buckets"]
+        if buckets is not None and buckets != stored:
+            raise ValueError(f"this output uses {stored} buckets; it cannot change to {buckets}")
+        return stored
+    if buckets is None:
+        members = read_table(spark, source, "members").count()
+        buckets = 1
+        while buckets < MAX_BUCKETS and buckets * MEMBERS_PER_BUCKET < members:
+            buckets *= 2
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(path)
+    return buckets
+
+
 def stream_profile_refresh(
     spark: SparkSession,
     source: str,
     out: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    buckets: int = PROFILE_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep the profile table current as member, order, line, grant, delivery and
     feedback rows arrive.
@@ -354,9 +373,12 @@ def stream_profile_refresh(
     Every step is a deterministic function of the landed rows, so the final
     table equals a batch build over all input, whatever the batch boundaries
     and however often the job stops and restarts. The work of a batch grows
-    with the buckets it touches, not with the history.
+    with the buckets it touches, not with the history. The bucket count is
+    fixed when the output is first created: ``buckets``, or a power of two
+    giving about ``MEMBERS_PER_BUCKET`` members per bucket.
     """
     folder = stream_folder(spark, "profile_refresh", source, out)
+    buckets = _layout_buckets(spark, folder, source, buckets)
     landing, table = f"{folder}/landing", f"{folder}/profiles"
     coupons = read_table(spark, source, "coupons")
     streams = [

@@ -89,3 +89,15 @@ def test_rerun_without_new_input_changes_nothing(spark, sf001, workdir):
     first = SJ.stream_event_dedup(spark, source, out=out).count()
     again = SJ.stream_event_dedup(spark, source, out=out).count()
     assert first == again
+
+
+def test_profile_refresh_with_many_buckets(spark, sf001, workdir):
+    source, out = f"{workdir}/source", f"{workdir}/out"
+    split_source(sf001, source, range(0, 2))
+    SJ.stream_profile_refresh(spark, source, out=out, max_files_per_trigger=1, buckets=8)
+    split_source(sf001, source, range(2, PIECES))
+    with pytest.raises(ValueError):
+        SJ.stream_profile_refresh(spark, source, out=out, buckets=16)
+    result = SJ.stream_profile_refresh(spark, source, out=out, max_files_per_trigger=1)
+    assert_same(result, PROFILE_BUILD_SQL, source)
+    assert len(glob.glob(f"{out}/profiles/bucket=*")) == 8
