@@ -99,6 +99,10 @@ PROFILE_SOURCES = (
 )
 
 
+# Formats without stored column types.
+TEXT_FORMATS = ("csv", "json")
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
@@ -143,6 +147,16 @@ def read_table(
     declared = SCHEMAS[name]
     if database is not None:
         df = spark.table(f"{database}.{name}")
+    elif fmt in TEXT_FORMATS:
+        # Text files carry no types: read them with the declared schema and fail
+        # on the first value that does not parse.
+        df = (
+            spark.read.format(fmt)
+            .schema(declared)
+            .option("mode", "FAILFAST")
+            .option("header", "true")
+            .load(table_path(base, name, fmt))
+        )
     else:
         df = spark.read.format(fmt).load(table_path(base, name, fmt))
     check_schema(name, df.schema, declared)

@@ -107,3 +107,17 @@ def test_wrong_column_type_fails_on_load(spark, sf001, workdir):
         PJ.profile_build(spark, bad, out=f"{workdir}/out")
     with pytest.raises(SchemaMismatch):
         RJ.source_table_audit(spark, bad, out=f"{workdir}/audit")
+
+
+def test_text_tables_read_with_declared_types(spark, workdir):
+    folder = f"{workdir}/csv"
+    os.makedirs(f"{folder}/feedback")
+    with open(f"{folder}/feedback/part-0.csv", "w") as f:
+        # made-up rows for the test
+        f.write("id,member_id,feedback_type,content,create_time\n1,7,2,late,2019-11-01 10:00:00\n")
+    row = load_tables(spark, folder, fmt="csv").feedback.first()
+    assert (row.id, row.member_id, row.feedback_type) == (1, 7, 2)
+    with open(f"{folder}/feedback/part-1.csv", "w") as f:
+        f.write("id,member_id,feedback_type,content,create_time\nx,7,2,late,2019-11-01 10:00:00\n")
+    with pytest.raises(Exception):
+        load_tables(spark, folder, fmt="csv").feedback.collect()
