@@ -70,7 +70,24 @@ def member_heat(
     holders = (
         grants.groupBy("member_id").agg(F.lit(1).alias("x")).agg(F.count(F.lit(1)).alias("with_coupon"))
     )
-    return phones.crossJoin(buyers).crossJoin(holders)
+    return combine_rows(phones, buyers, holders)
+
+
+def combine_rows(*parts: DataFrame) -> DataFrame:
+    """Put one-row frames with distinct columns side by side.
+
+    Each part is padded with NULL columns, the parts are unioned and one
+    global aggregate keeps each column's only value: no join is needed.
+    """
+    columns = [(c, df.schema[c].dataType) for df in parts for c in df.columns]
+    padded = [
+        df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in columns])
+        for df in parts
+    ]
+    out = padded[0]
+    for p in padded[1:]:
+        out = out.unionByName(p)
+    return out.agg(*[F.max(c).alias(c) for c, _ in columns])
 
 
 def member_overview(
@@ -89,10 +106,8 @@ def member_overview(
             "channel_counts"
         )
     )
-    return (
-        sex.crossJoin(channel)
-        .crossJoin(subscription_counts(members, rules))
-        .crossJoin(member_heat(members, orders, grants, rules))
+    return combine_rows(
+        sex, channel, subscription_counts(members, rules), member_heat(members, orders, grants, rules)
     )
 
 
@@ -507,22 +522,41 @@ def growth_series_as_written(
 ) -> DataFrame:
     """The legacy growth series: only days with both sign-ups and
     orders, highest ids as totals, and GMV running over the kept days only."""
+    as_of = as_date(as_of)
     growth = daily_member_growth(members, as_of, days)
     gmv = daily_gmv(orders, as_of, days)
-    opening = opening_gmv(orders, as_of, days).select(F.col("gmv").alias("opening"))
-    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kept = growth.join(gmv, "day", "inner").select(
+        "day",
+        "new_members",
+        F.col("max_member_id").alias("total_members"),
+        F.col("max_order_id").alias("total_orders"),
+        F.coalesce("gmv", F.lit(0)).cast(SPEND).alias("gmv"),
+        F.lit(False).alias("opening"),
+    )
+    # The opening GMV enters the running sum as one extra row dated before
+    # every kept day, and is dropped afterwards.
+    opening = opening_gmv(orders, as_of, days).select(
+        date_lit(as_of, -days - 1).alias("day"),
+        F.lit(None).cast("bigint").alias("new_members"),
+        F.lit(None).cast("bigint").alias("total_members"),
+        F.lit(None).cast("bigint").alias("total_orders"),
+        F.col("gmv"),
+        F.lit(True).alias("opening"),
+    )
+    upto = Window.orderBy("opening_first", "day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        growth.join(gmv, "day", "inner")
-        .crossJoin(opening)
+        kept.unionByName(opening)
+        .withColumn("opening_first", F.when(F.col("opening"), F.lit(0)).otherwise(F.lit(1)))
         .select(
             "day",
             "new_members",
-            F.col("max_member_id").alias("total_members"),
-            F.col("max_order_id").alias("total_orders"),
-            (F.col("opening") + F.sum(F.coalesce("gmv", F.lit(0))).over(upto))
-            .cast(SPEND)
-            .alias("gmv_running"),
+            "total_members",
+            "total_orders",
+            F.sum("gmv").over(upto).cast(SPEND).alias("gmv_running"),
+            "opening",
         )
+        .where(~F.col("opening"))
+        .drop("opening")
     )
 
 
