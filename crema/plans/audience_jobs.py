@@ -12,11 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crema.functions.tags import parse_tags
+from crema.functions.tags import parse_tags, selection_predicate
 from crema.operators import audience as A
 from crema.operators import catalog as C
 from crema.operators import reports as R
-from crema.operators.schemas import DEFAULT_AS_OF, as_date
+from crema.operators.schemas import DEFAULT_AS_OF, PROFILE_SCHEMA, as_date
 from crema.plans.profile_jobs import PROFILE_BUILD_SQL, profile_build, profiles_of
 from crema.sources.sinks import export_audience, job_folder, write_table
 from crema.sources.tables import load_tables
@@ -105,6 +105,8 @@ def audience_page(
 
 def _stored_audience(spark: SparkSession, source: str, tags, out: str | None) -> DataFrame:
     tags = parse_tags(FOLLOWING_REPEAT_BUYERS if tags is None else tags)
+    # Unknown tag names or types fail here, before any table is built.
+    selection_predicate(tags, PROFILE_SCHEMA)
     profiles = profile_build(spark, source, out=f"{out}/profiles" if out else None)
     return A.select_audience(profiles, tags)
 

@@ -121,3 +121,12 @@ def test_text_tables_read_with_declared_types(spark, workdir):
         f.write("id,member_id,feedback_type,content,create_time\nx,7,2,late,2019-11-01 10:00:00\n")
     with pytest.raises(Exception):
         load_tables(spark, folder, fmt="csv").feedback.collect()
+
+
+def test_export_rejects_unknown_tags_before_writing(spark, sf001, workdir):
+    from crema.functions.tags import UnknownTag
+
+    for tags in ([("shoeSize", "42", "match")], [("sex", "1", "similar")]):
+        with pytest.raises(UnknownTag):
+            AJ.audience_export(spark, sf001, tags=tags, out=workdir)
+    assert not os.path.exists(f"{workdir}/profiles") and not os.path.exists(f"{workdir}/member.txt")
