@@ -240,14 +240,19 @@ def repurchase_scores(tables, cutoff=dt.date(2019, 10, 31)) -> DataFrame:
     """Probability of ordering again within 30 days of ``cutoff``, per buying member.
 
     A logistic regression on standardized features, trained on the same
-    members with the labels observed after the cutoff.
+    members with the labels observed after the cutoff. The feature table (one
+    row per buying member) is checkpointed once, since fitting passes over it
+    several times and scoring once more.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    data = propensity_features(tables, cutoff)
+    from crema.sources.sinks import output_root
+
+    output_root(tables["members"].sparkSession)
+    data = propensity_features(tables, cutoff).checkpoint(eager=True)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(PROPENSITY_INPUTS), outputCol="raw"),
