@@ -132,6 +132,21 @@ def with_share(report: DataFrame, value: str, code: str, labels: dict) -> DataFr
     )
 
 
+def subscription_shares(members: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Followers and non-followers of the official account with their share of the
+    two, as the subscription pie shows them (NULL ``mp_open_id`` is in neither)."""
+    counts = subscription_counts(members, rules)
+    rows = counts.select(
+        F.stack(
+            F.lit(2), F.lit("following"), F.col("subscribed"), F.lit("not_following"), F.col("unsubscribed")
+        ).alias("status", "members")
+    )
+    total = F.sum("members").over(Window.partitionBy())
+    return rows.select(
+        "status", "members", F.try_divide(F.col("members") * F.lit(100.0), total).alias("share_pct")
+    )
+
+
 # Member heat categories in dashboard order.
 HEAT_CATEGORIES = ("registered", "completed", "ordered_once", "ordered_again", "with_coupon")
 

@@ -57,6 +57,11 @@ def member_overview_report(spark: SparkSession, source: str, out: str | None = N
     )
 
 
+def subscription_shares(spark: SparkSession, source: str) -> DataFrame:
+    """Followers and non-followers with their share, for the subscription pie chart."""
+    return R.subscription_shares(load_tables(spark, source).members)
+
+
 def member_heat_shares(spark: SparkSession, source: str) -> DataFrame:
     """Member heat categories with their share, for the heat pie chart."""
     t = load_tables(spark, source)
@@ -227,6 +232,13 @@ SELECT (SELECT list({{'sex': sex, 'members': members}} ORDER BY sex NULLS FIRST)
 FROM ({SUBSCRIPTION_COUNTS_SQL}) s, ({MEMBER_HEAT_SQL}) h
 """
 
+SUBSCRIPTION_SHARES_SQL = f"""
+WITH s AS ({SUBSCRIPTION_COUNTS_SQL}),
+c AS (SELECT 'following' AS status, subscribed AS members FROM s
+      UNION ALL SELECT 'not_following', unsubscribed FROM s)
+SELECT status, members, 100.0 * members / nullif(sum(members) OVER (), 0) AS share_pct FROM c
+"""
+
 MEMBER_HEAT_SHARES_SQL = f"""
 WITH h AS ({MEMBER_HEAT_SQL}),
 c AS (SELECT 'registered' AS category, registered AS members FROM h

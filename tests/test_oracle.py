@@ -50,6 +50,7 @@ CASES = {
     "member_overview_report": (RJ.member_overview_report, RJ.MEMBER_OVERVIEW_REPORT_SQL),
     "distribution_shares": (RJ.distribution_shares, RJ.DISTRIBUTION_SHARES_SQL),
     "member_heat_shares": (RJ.member_heat_shares, RJ.MEMBER_HEAT_SHARES_SQL),
+    "subscription_shares": (RJ.subscription_shares, RJ.SUBSCRIPTION_SHARES_SQL),
     "purchase_funnel": (RJ.purchase_funnel, RJ.PURCHASE_FUNNEL_SQL),
     "purchase_funnel_report": (RJ.purchase_funnel_report, RJ.PURCHASE_FUNNEL_REPORT_SQL),
     "funnel_by_channel": (RJ.funnel_by_channel, RJ.FUNNEL_BY_CHANNEL_SQL),
