@@ -58,7 +58,9 @@ def main(argv=None) -> int:
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see `python -m crema list`")
-    spark = configure(SparkSession.builder.appName(f"crema {args.job}").getOrCreate())
+    spark = configure(
+        SparkSession.builder.appName(f"crema {args.job}").config("spark.ui.enabled", "false").getOrCreate()
+    )
     fn = jobs[args.job]
     kwargs = {"out": args.out} if args.out and "out" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.source, **kwargs)

@@ -63,7 +63,7 @@ def frame(spark, name: str, rows: list[dict]):
 
 
 def fixture_tables(spark) -> dict:
-    """The small hand-made shop of the project's fixture description (as_of 2019-11-30).
+    """A small made-up shop for the tests (report day 2019-11-30).
 
     phone and mp_open_id use the text 'null' for "absent" and real NULLs as well.
     """

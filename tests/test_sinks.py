@@ -25,6 +25,7 @@ def read_bytes(folder: str) -> bytes:
 
 
 def test_export_lines_are_crlf_in_member_order(spark, workdir):
+    # made-up members and phone numbers for the test
     df = spark.createDataFrame(
         [(30, "13800000000"), (2, None), (100, "电话 x"), (7, "null")], "member_id bigint, phone string"
     ).repartition(3)
@@ -93,6 +94,7 @@ def test_audit_and_signup_outputs(spark, sf001, workdir):
 
 
 def test_wrong_column_type_fails_on_load(spark, sf001, workdir):
+    # a copy of the tables with one column deliberately retyped, made for the test
     bad = f"{workdir}/bad"
     shutil.copytree(sf001, bad)
     table = pq.read_table(f"{sf001}/feedback.parquet")
