@@ -76,6 +76,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 # ---------------------------------------------------------------- tag rules against plain Python
 
 DAYS = [dt.date(2019, 11, d) for d in (20, 22, 25)]
+# Made-up profile rows for the test, mixing NULLs, empty arrays and look-alike texts.
 profile_rows = st.lists(
     st.fixed_dictionaries(
         {
