@@ -52,11 +52,10 @@ def audience_sizes(profiles: DataFrame, selections: dict) -> DataFrame:
     if not selections:
         raise ValueError("give at least one selection")
     names = list(selections)
+    schema = profiles.schema
     counts = profiles.agg(
         *[
-            F.count_if(selection_predicate(parse_tags(selections[n]), profiles.schema)).alias(
-                f"s{i}"
-            )
+            F.count_if(selection_predicate(parse_tags(selections[n]), schema)).alias(f"s{i}")
             for i, n in enumerate(names)
         ]
     )

@@ -89,9 +89,10 @@ def assign_tags(profiles: DataFrame, catalog: list[PresetTag]) -> DataFrame:
     One scan: each profile row yields an array of the tags it holds, which is
     exploded; a member emits at most one row per tag.
     """
+    schema = profiles.schema
     held = [
         F.when(
-            t.predicate(profiles.schema),
+            t.predicate(schema),
             F.struct(F.lit(t.group).alias("tag_group"), F.lit(t.tag).alias("tag")),
         )
         for t in catalog
@@ -110,8 +111,9 @@ def _stack(df: DataFrame, labels: list[tuple], value_cols: list[str], names: lis
 
 def tag_coverage(profiles: DataFrame, catalog: list[PresetTag]) -> DataFrame:
     """Members holding each preset tag, zeros included: one global aggregate."""
+    schema = profiles.schema
     counts = profiles.agg(
-        *[F.count_if(t.predicate(profiles.schema)).alias(f"c{i}") for i, t in enumerate(catalog)]
+        *[F.count_if(t.predicate(schema)).alias(f"c{i}") for i, t in enumerate(catalog)]
     )
     return _stack(
         counts,
@@ -135,8 +137,9 @@ def tag_overlap(
     (group, tag) of the first sorts before the second.
     """
     n = len(catalog)
+    schema = profiles.schema
     flags = profiles.select(
-        *[t.predicate(profiles.schema).cast("int").alias(f"t{i}") for i, t in enumerate(catalog)]
+        *[t.predicate(schema).cast("int").alias(f"t{i}") for i, t in enumerate(catalog)]
     )
     exploded = flags.select(
         F.explode(
