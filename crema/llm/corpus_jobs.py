@@ -3,12 +3,18 @@ and returns a small, comparable record of its result per document."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crema.llm.chat import chat_examples, read_back
 from crema.llm.exact_dedup import resolve_copies
 from crema.llm.line_dedup import drop_repeated_lines
 from crema.llm.mixing import mix_sources
+from crema.llm.simhash import near_duplicates
+from crema.llm.token_files import read_documents, write_token_files
+from crema.sources.sinks import output_root
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -29,3 +35,28 @@ def identical_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: how many of its words the training mix takes."""
     return mix_sources(_table(spark, source_dir, "documents")).drop("slots")
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint and the first document of its near-duplicate group."""
+    return near_duplicates(_table(spark, source_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Per conversation: what its training examples hold, read back from their text."""
+    as_text = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read_back(chat_examples(turns)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(as_text, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def tokenized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its place in new token files, and a checksum of the ids read back from them."""
+    path = f"{output_root(spark)}/crema/token_files/{uuid.uuid4().hex}"
+    write_token_files(_table(spark, source_dir, "documents"), path)
+    return read_documents(spark, path)
