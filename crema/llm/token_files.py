@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +22,9 @@ SHARD_SCHEMA = (
     "doc_ids array<long>, doc_ends array<long>"
 )
 RANK_BYTES = 64  # a running count of set bits is kept for every 64 bytes of a plane
-KEPT_WORDS = 300_000
+# Printable characters before the letters whose case or composition depends on others.
+PLAIN_WORD = re.compile("[!-~\u00a1-\u00ac\u00ae-\u024f]*").fullmatch
+KEPT_WORDS = 1_000_000
 
 
 def default_tokenizer() -> str:
@@ -42,7 +48,9 @@ class WaveletMatrix:
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         out = cls(len(ids), [], [], [])
-        for level in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
+        bits = max(1, int(ids.max(initial=0)).bit_length())
+        ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
+        for level in reversed(range(bits)):
             ones = (ids >> level & 1).astype(bool)
             plane = np.packbits(ones, bitorder="little")
             steps = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), RANK_BYTES), dtype=np.uint32) if len(plane) else []
@@ -104,35 +112,83 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence."""
-        values = np.zeros(self.length, "<u4")
+        values = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for bit, (zeros, plane) in enumerate(zip(reversed(self.zeros), reversed(self.planes))):
             ones = np.unpackbits(plane, count=self.length, bitorder="little").astype(bool)
             above = np.empty_like(values)
-            above[~ones], above[ones] = values[:zeros], values[zeros:] | 1 << bit
+            above[~ones], above[ones] = values[:zeros], values[zeros:] | values.dtype.type(1 << bit)
             values = above
-        return values
+        return values.astype("<u4")
+
+
+class _Kept(dict):
+    """A dictionary that finds the value of a new key once."""
+
+    def __init__(self, find):
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.find(key)
+        return value
 
 
 class _Encoder:
-    """Texts to ids. Words that white space separates never share a token, so their ids are kept and reused."""
+    """Texts to ids.
+
+    Where the tokenizer drops white space, words that a space separates never
+    share a token, so each word's ids are found once and kept. A new word of
+    plain Latin letters is cut by the tokenizer's own pattern and its parts go
+    straight to the tokenizer's model; any other word takes the full way.
+    """
 
     def __init__(self, definition: str, end_id: int):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = np.array([end_id], "<u4").tobytes()
-        self.known: dict[str, bytes] = {}
+        self.words, self.parts = _Kept(self._word), _Kept(self._part)
+        stages = json.loads(definition)
+        steps = (stages["pre_tokenizer"] or {}).get("pretokenizers", [])
+        kinds = [step["type"] for step in (stages["normalizer"] or {}).get("normalizers", [])]
+        self.by_word = (
+            [step["type"] for step in steps] == ["Split", "ByteLevel"]
+            and (steps[0]["behavior"], steps[0]["invert"]) == ("Removed", True)
+            and r"[^\s" in steps[0]["pattern"]["Regex"]
+            and kinds == ["NFC", "Replace", "Lowercase"]
+        )
+        if self.by_word:
+            self.cut = regex.compile(steps[0]["pattern"]["Regex"]).findall
+            # One character stands for each byte of UTF-8; Latin letters below show most of them.
+            latin = "".join(map(chr, range(33, 592)))
+            shown = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(latin)[0][0]
+            self.shown = dict(zip(latin.encode(), shown))
+
+    def _part(self, part: str) -> bytes:
+        shown = part if part.isascii() else part.encode().decode("latin-1").translate(self.shown)
+        return self._packed([token.id for token in self.tokenizer.model.tokenize(shown)])
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: str) -> bytes:
+        if PLAIN_WORD(word) and "<|" not in word:
+            return b"".join(map(self.parts.__getitem__, self.cut(word.lower())))
+        return self._whole(word)
+
+    def _whole(self, text: str) -> bytes:
+        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __call__(self, text: str) -> np.ndarray:
-        words = text.split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known = {}
-            new = list(dict.fromkeys(words))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)) + self.end, "<u4")
+        if not self.by_word:
+            return np.frombuffer(self._whole(text) + self.end, "<u4")
+        if len(self.words) + len(self.parts) > KEPT_WORDS:
+            self.words.clear()
+            self.parts.clear()
+        words = text.replace("\n", " ").split(" ")
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)) + self.end, "<u4")
 
 
 def write_token_files(
@@ -141,7 +197,7 @@ def write_token_files(
     *,
     tokenizer: str | None = None,
     end_id: int = 1,
-    shard_tokens: int = 1 << 22,
+    shard_tokens: int = 1 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> None:
