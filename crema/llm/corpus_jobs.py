@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crema.llm.chat import chat_examples, read_back
+from crema.llm.decontaminate import find_benchmark_passages
 from crema.llm.exact_dedup import resolve_copies
 from crema.llm.line_dedup import drop_repeated_lines
 from crema.llm.mixing import mix_sources
@@ -60,3 +61,16 @@ def tokenized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{output_root(spark)}/crema/token_files/{uuid.uuid4().hex}"
     write_token_files(_table(spark, source_dir, "documents"), path)
     return read_documents(spark, path)
+
+
+def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in ten-word passages of benchmark items, and which items."""
+    found = find_benchmark_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
