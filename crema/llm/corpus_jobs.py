@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crema.llm.chat import chat_examples, read_back
@@ -13,6 +13,8 @@ from crema.llm.decontaminate import find_benchmark_passages
 from crema.llm.exact_dedup import resolve_copies
 from crema.llm.line_dedup import drop_repeated_lines
 from crema.llm.mixing import mix_sources
+from crema.llm.personal_data import KINDS, find_personal_data
+from crema.llm.quality import fit_quality_rules, quality_scores
 from crema.llm.simhash import near_duplicates
 from crema.llm.token_files import read_documents, write_token_files
 from crema.sources.sinks import output_root
@@ -74,3 +76,35 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Documents whose labels no model may learn from: a third of all, by a checksum of the id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def quality_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its quality score and class, learned from the labels that are not held out."""
+    docs, labels = (_table(spark, source_dir, name) for name in ("documents", "labels"))
+    model = fit_quality_rules(docs, labels.where(~is_held_out(F.col("doc_id"))))
+    return quality_scores(docs, model).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: confirmed personal data by kind, a digest of it, and all spans to redact."""
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+    )
+    strict = F.filter("spans", lambda s: s["strict"])
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["strict"] & (s["kind"] == kind))).cast("long")
+    return find_personal_data(_table(spark, source_dir, "documents")).select(
+        "doc_id",
+        *(of_kind(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
