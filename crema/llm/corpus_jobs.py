@@ -13,6 +13,7 @@ from crema.llm.decontaminate import find_benchmark_passages
 from crema.llm.exact_dedup import resolve_copies
 from crema.llm.line_dedup import drop_repeated_lines
 from crema.llm.mixing import mix_sources
+from crema.llm.passages import drop_repeated_passages
 from crema.llm.personal_data import KINDS, find_personal_data
 from crema.llm.quality import fit_quality_rules, quality_scores
 from crema.llm.simhash import near_duplicates
@@ -78,6 +79,12 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how many bytes repeat passages of earlier documents, and a digest of the rest."""
+    kept = drop_repeated_passages(_table(spark, source_dir, "documents"), min_bytes=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Documents whose labels no model may learn from: a third of all, by a checksum of the id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1

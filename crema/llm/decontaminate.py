@@ -192,6 +192,14 @@ def find_benchmark_passages(
     )
 
 
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **search) -> DataFrame:
+    """The rows of ``docs`` that share no passage with the benchmark, with their columns as they are."""
+    found = find_benchmark_passages(docs, benchmark, id_col=id_col, text_col=text_col, **search).where("n_hit > 0")
+    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
+    same = docs[id_col].eqNullSafe(found.found_id) & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == found.found_hash)
+    return docs.join(found, same, "left_anti")
+
+
 def _checked(rows: DataFrame, met: DataFrame | None, items: dict, names: dict, window: int) -> DataFrame:
     """Compare the candidates with the texts; count the words of every document."""
 

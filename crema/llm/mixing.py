@@ -156,6 +156,22 @@ def mix_sources(
     return taken.unionByName(empty)
 
 
+def mixed_documents(docs: DataFrame, *, id_col: str = "doc_id", **mix) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, with their columns as they are.
+
+    The document in which a source reaches its target comes whole if the mix
+    takes at least half of it. Rows that share an id come equally often.
+    """
+    taken = mix_sources(docs, id_col=id_col, **mix).where("size > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(
+        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")
+    )
+    return (
+        docs.join(taken.where("times > 0"), docs[id_col].eqNullSafe(taken.taken_id))
+        .withColumn("times", F.explode(F.sequence(F.lit(1), "times")))
+        .select(*(docs[name] for name in docs.columns))
+    )
+
+
 def _overlap(begin: Column, end: Column, block_begin: Column, block_words: int, stop: Column) -> Column:
     """Words that [begin, end) has in a block, up to ``stop`` on the source's line if that is set."""
     block_end = F.least(block_begin + block_words, stop)

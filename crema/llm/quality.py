@@ -116,3 +116,9 @@ def quality_scores(docs: DataFrame, model: RuleScore, *, id_col: str = "doc_id",
     """(doc_id, score) per input row, by the text alone. NULL counts as empty; other columns are ignored."""
     measured = docs.select(F.col(id_col).alias("doc_id"), *text_statistics(F.col(text_col)))
     return measured.select("doc_id", model.column().alias("score"))
+
+
+def good_documents(docs: DataFrame, model: RuleScore, *, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``min_score``, with their columns as they are."""
+    whole = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    return docs.select(whole, *text_statistics(F.col(text_col))).where(model.column() >= min_score).select("row.*")

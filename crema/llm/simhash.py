@@ -134,12 +134,40 @@ def near_duplicates(
     id belongs to a group but never names one that has ids. Other columns are
     ignored.
     """
-    rows = stored(docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col), shingle_words).alias("bits")))
+    return _grouped(docs, id_col, text_col, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def one_of_each_group(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """The rows of ``docs`` that stand for their near-duplicate group: the smallest id of each.
+
+    Of rows that share that id, the one with the smallest fingerprint stays,
+    and of those with equal fingerprints any one. Columns stay as they are.
+    """
+    groups = _grouped(docs, id_col, text_col, shingle_words, max_bits)
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "bits", "text_hash")).alias("first"))
+    stays = first.select(F.col("first.doc_id").alias("stays_id"), F.col("first.text_hash").alias("stays_hash"))
+    whole = docs.select(
+        F.col(id_col).alias("id"), _text_hash(text_col).alias("text_hash"), F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    )
+    same = whole.id.eqNullSafe(stays.stays_id) & (whole.text_hash == stays.stays_hash)
+    return whole.join(stays, same, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")
+
+
+def _text_hash(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """Per input row: doc_id, text_hash, bits, component (a fingerprint) and component_id."""
+    rows = stored(
+        docs.select(F.col(id_col).alias("doc_id"), _text_hash(text_col).alias("text_hash"), simhash(F.col(text_col), shingle_words).alias("bits"))
+    )
     prints = stored(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
     groups = connected_components(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "bits")
     named = prints.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_print = named.join(smallest, "component").select("bits", "component_id")
-    return rows.join(of_print, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    return rows.join(named.join(smallest, "component").select("bits", "component", "component_id"), "bits")
