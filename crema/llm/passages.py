@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crema.llm.common import stored
@@ -208,14 +208,15 @@ def repeated_passages(docs: DataFrame, *, min_bytes: int = 50, id_col: str = "do
     if min_bytes < ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be at least {ANCHOR_BYTES}")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
-    pieces = _pieces(rows, min_bytes)
-    shared = (
-        pieces.groupBy("anchor")
-        .agg(*(f("doc_id").alias(n) for f, n in ((F.min, "first"), (F.max, "last"))), (F.min("piece") != F.max("piece")).alias("varied"))
-        .where("first < last")
-        .select("anchor", "varied")
+    # A document has hundreds of anchors, so even one that all documents share has few of all rows.
+    together = Window.partitionBy("anchor")
+    found = stored(
+        _pieces(rows, min_bytes)
+        .withColumn("shared", F.min("doc_id").over(together) < F.max("doc_id").over(together))
+        .withColumn("varied", F.min("piece").over(together) != F.max("piece").over(together))
+        .where("shared")
+        .drop("shared")
     )
-    found = stored(pieces.join(shared, "anchor"))
     copies = stored(
         found.groupBy("anchor", "piece", "varied", "length")
         .agg(F.min(F.struct("doc_id", "start")).alias("example"), F.max("doc_id").alias("last"))

@@ -121,4 +121,6 @@ def quality_scores(docs: DataFrame, model: RuleScore, *, id_col: str = "doc_id",
 def good_documents(docs: DataFrame, model: RuleScore, *, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``min_score``, with their columns as they are."""
     whole = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
-    return docs.select(whole, *text_statistics(F.col(text_col))).where(model.column() >= min_score).select("row.*")
+    scored = docs.select(whole, *text_statistics(F.col(text_col))).select("row", model.column().alias("score"))
+    # A filter would move below the statistics and compute them again for every rule; a generator stays here.
+    return scored.select(F.explode(F.when(F.col("score") >= min_score, F.array("row"))).alias("row")).select("row.*")
