@@ -128,8 +128,10 @@ def style_shape(style: str) -> str:
 def text_shape(text: Column) -> Column:
     """Shape key of a text: four-digit runs become ``Y``, then runs of one or two
     digits ``n``. Longer runs turn into sequences no style has (``YY``, ``Yn``,
-    ``nn``), so they match nothing."""
-    return F.regexp_replace(F.regexp_replace(text, r"\d{4}", "Y"), r"\d{1,2}", "n")
+    ``nn``), so they match nothing. Letters Y and n of the text itself count as
+    neither."""
+    digits_only = F.translate(text, "Yn", "??")
+    return F.regexp_replace(F.regexp_replace(digits_only, r"\d{4}", "Y"), r"\d{1,2}", "n")
 
 
 def _map(pairs: dict) -> Column:

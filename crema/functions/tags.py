@@ -152,14 +152,17 @@ def parse_tags(request: Any) -> list[Tag]:
     """Tags from ``{"selectedTags": [...]}`` (dict or JSON text) or a list of tags.
 
     Each tag is a Tag, a ``(name, value, type)`` tuple or a dict with those
-    keys; other keys (such as a display label) are ignored.
+    keys; other keys (such as a display label) are ignored. A request without
+    ``selectedTags`` is an error, since no tags would select every member.
     """
     if request is None:
         return []
     if isinstance(request, str):
         request = json.loads(request)
     if isinstance(request, dict):
-        request = request.get("selectedTags", [])
+        if request.get("selectedTags") is None:
+            raise ValueError("the request has no selectedTags")
+        request = request["selectedTags"]
     tags = []
     for item in request:
         if isinstance(item, Tag):

@@ -111,7 +111,7 @@ def _assign(df: DataFrame, centres: list) -> DataFrame:
 
 
 def kmeans_fixed_point(
-    points: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 100, tol: float = 1e-12
+    points: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 1000, tol: float = 1e-12
 ) -> DataFrame:
     """Lloyd's k-means on columns ``z0..z2`` run to a fixed point.
 
@@ -119,7 +119,8 @@ def kmeans_fixed_point(
     then repeat until the centres no longer move, so every segment's centre
     is the mean of its members and each member is nearest its own centre.
     Each round is one distributed aggregate returning ``k`` rows. An empty
-    segment is re-seeded with the point farthest from its centre.
+    segment is re-seeded with the point farthest from its own centre, each with
+    another one. Raises an error if the centres still move after ``max_rounds``.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -138,23 +139,21 @@ def kmeans_fixed_point(
             .agg(*[F.avg(c).alias(c) for c in dims], F.count(F.lit(1)).alias("n"))
             .collect()
         }
+        distance = F.least(*[_sq_dist(c) for c in centres])
+        farthest = iter(
+            points.select(*dims).distinct().where(distance > 0).orderBy(distance.desc(), *dims).limit(k - len(rows)).collect()
+            if len(rows) < k
+            else []
+        )
         new = []
         for s in range(k):
-            if s in rows:
-                new.append([float(rows[s][c]) for c in dims])
-            else:
-                far = (
-                    assigned.withColumn("d", F.greatest(*[_sq_dist(c) for c in centres]))
-                    .orderBy(F.col("d").desc())
-                    .select(*dims)
-                    .first()
-                )
-                new.append([float(far[c]) for c in dims])
+            row = rows.get(s) or next(farthest, None)
+            new.append([float(row[c]) for c in dims] if row else centres[s])
         moved = max(abs(a - b) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1))
         centres = new
-        if moved <= tol and len(rows) == k:
-            break
-    return _assign(points, centres)
+        if moved <= tol:
+            return _assign(points, centres)
+    raise RuntimeError(f"the segments still change after {max_rounds} rounds")
 
 
 def member_rfm_segments(orders: DataFrame, as_of=DEFAULT_AS_OF, k: int = 5) -> DataFrame:

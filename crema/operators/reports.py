@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crema.functions.dates import trimmed
 from crema.operators.common import date_lit, day_start, ntz_lit, seconds_between
 from crema.operators.schemas import (
     CHANNEL_LABELS,
@@ -265,8 +266,8 @@ APP_FUNNEL_STAGES = ("impression", "click", "add_cart", "order", "recharge")
 
 
 def normalized_event_type(col: str = "event_type") -> Column:
-    """Event type with surrounding spaces removed, lower case."""
-    return F.lower(F.trim(F.col(col)))
+    """Event type with surrounding white space removed, lower case."""
+    return F.lower(trimmed(col))
 
 
 def stage_flags(events: DataFrame, keys: list, stages=APP_FUNNEL_STAGES) -> DataFrame:

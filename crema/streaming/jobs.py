@@ -13,7 +13,6 @@ that has arrived, then stop. Run them on a schedule, or pass
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,19 +26,15 @@ from crema.operators.reports import APP_FUNNEL_STAGES, normalized_event_type
 from crema.operators.schemas import PROFILE_SCHEMA, SPEND
 from crema.sources.sinks import job_folder
 from crema.sources.tables import SCHEMAS, load_tables, read_table
-from crema.streaming.sources import event_clock, read_stream
+from crema.streaming.sources import read_stream
 
-# How far behind the newest arrival a repeated delivery of an event may come.
-# Repeats are identical rows, arrival times included, so this bounds state only.
-DEDUP_DELAY = "1 day"
 
-
-def stream_folder(spark: SparkSession, job: str, source: str, out: str | None) -> str:
-    """Output folder of a streaming job; by default one per job and source folder,
-    so a checkpoint is never resumed against another source."""
+def stream_folder(spark: SparkSession, job: str, source: str, out: str | None, request: str = "") -> str:
+    """Output folder of a streaming job; by default one per job, source folder and
+    request, so a checkpoint is never resumed against another of them."""
     if out:
         return out.rstrip("/")
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+    tag = hashlib.sha1(f"{source.rstrip('/')}{request}".encode()).hexdigest()[:10]
     return job_folder(spark, f"{job}-{tag}")
 
 
@@ -82,34 +77,37 @@ def stream_event_dedup(
     spark: SparkSession,
     source: str,
     out: str | None = None,
-    delay: str = DEDUP_DELAY,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> DataFrame:
     """Drop repeated deliveries of app events; one row per event id.
 
-    Deduplication keys on event_id with a watermark on the server arrival time
-    (not the device clock, which can run days ahead or behind), so state is
-    dropped once arrivals have moved ``delay`` past an event, while late and
-    clock-skewed events are all kept. The parquet file sink commits each batch
-    once, so a restart never emits an event twice.
+    Copies of an event share its arrival time, so each batch is compared with
+    the stored events of its own arrival days only, however late they come.
+    Every batch has a folder of its own, which a replay overwrites with the
+    same events.
     """
     folder = stream_folder(spark, "event_dedup", source, out)
     events = read_stream(spark, source, "app_events", max_files_per_trigger=max_files_per_trigger)
-    deduped = (
-        events.withColumn("_arrival", event_clock("recv_time"))
-        .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_arrival")
-    )
+    path = f"{folder}/events"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(F.to_date("recv_time"), F.lit("1970-01-01").cast("date"))
+        new = batch.dropDuplicates(["event_id"]).withColumn("arrival_day", day)
+        if _exists(spark, path):
+            days = [r[0] for r in new.select("arrival_day").distinct().collect()]
+            stored = spark.read.parquet(path).where(F.col("arrival_day").isin(days) & (F.col("batch") != batch_id))
+            known = stored.select(F.col("event_id").alias("known_id"))
+            new = new.join(known, F.col("event_id").eqNullSafe(F.col("known_id")), "left_anti")
+        new.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{path}/batch={batch_id}")
+
     _run(
-        deduped.writeStream.format("parquet")
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-        .option("path", f"{folder}/events")
-        .outputMode("append"),
+        events.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/_checkpoint"),
         available_now,
     )
-    return spark.read.schema(SCHEMAS["app_events"]).parquet(f"{folder}/events")
+    if not _exists(spark, path):
+        return spark.createDataFrame([], SCHEMAS["app_events"])
+    return spark.read.parquet(path).select(*SCHEMAS["app_events"].fieldNames())
 
 
 # ---------------------------------------------------------------- daily counts
@@ -219,7 +217,16 @@ def stream_event_funnel(
     state_path, result_path = f"{folder}/state", f"{folder}/funnel"
     events = read_stream(spark, source, "app_events", max_files_per_trigger=max_files_per_trigger)
 
+    def publish(staging: str) -> None:
+        staged = spark.read.parquet(staging)
+        _overwrite_partitions(staged, state_path, "day")
+        _overwrite_partitions(funnel_from_bits(staged), result_path, "day")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
+        staging = f"{folder}/_staging/state-{batch_id}"
+        if _exists(spark, f"{staging}/_SUCCESS"):
+            # The job stopped while it replaced folders, some of which may be gone.
+            return publish(staging)
         bits = (
             batch.where(F.col("member_id").isNotNull())
             .select(F.to_date("event_time").alias("day"), "member_id", _stage_bits().alias("bit"))
@@ -235,11 +242,9 @@ def stream_event_funnel(
             old = spark.read.parquet(state_path).where(F.col("day").isin(days))
             merged = old.select("day", "member_id", "bits").unionByName(bits)
         merged = merged.groupBy("day", "member_id").agg(F.bit_or("bits").alias("bits"))
-        staging = f"{folder}/_staging/state-{batch_id}"
         merged.write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
-        _overwrite_partitions(staged, state_path, "day")
-        _overwrite_partitions(funnel_from_bits(staged), result_path, "day")
+        publish(staging)
+        _delete(spark, f"{staging}/_SUCCESS")
         _delete(spark, staging)
 
     _run(
@@ -271,10 +276,15 @@ def stream_audience_events(
     are matched with a stream-static semi join (the audience is broadcast
     after a size check).
     """
-    folder = stream_folder(spark, "audience_events", source, out)
-    audience_path = f"{folder}/audience"
+    tags = parse_tags(FOLLOWING_REPEAT_BUYERS if tags is None else tags)
+    request = repr(tags)
+    folder = stream_folder(spark, "audience_events", source, out, request)
+    audience_path, request_path = f"{folder}/audience", f"{folder}/request"
+    if not _exists(spark, f"{request_path}/_SUCCESS"):
+        spark.createDataFrame([(request,)], "request string").write.mode("overwrite").parquet(request_path)
+    elif spark.read.parquet(request_path).first()[0] != request:
+        raise ValueError(f"{folder} follows the audience of other tags")
     if not _exists(spark, f"{audience_path}/_SUCCESS"):
-        tags = parse_tags(FOLLOWING_REPEAT_BUYERS if tags is None else tags)
         profiles = P.build_profiles(load_tables(spark, source))
         select_audience(profiles, tags).select("member_id").write.mode("overwrite").parquet(
             audience_path
@@ -403,6 +413,10 @@ def stream_profile_refresh(
         return [r[0] for r in df.select(_bucket(key, buckets)).distinct().collect()]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        profiles_path = f"{folder}/_staging/profiles-{batch_id}"
+        if _exists(spark, f"{profiles_path}/_SUCCESS"):
+            # The job stopped while it replaced buckets, some of which may be gone.
+            return _overwrite_partitions(spark.read.parquet(profiles_path), table, "bucket")
         batch = batch.persist()
         staged = []
         try:
@@ -466,10 +480,10 @@ def stream_profile_refresh(
                     .join(touched, "member_id", "left_anti")
                 )
                 merged = kept.select(*rebuilt.columns).unionByName(rebuilt)
-            profiles_path = f"{folder}/_staging/profiles-{batch_id}"
             staged.append(profiles_path)
             merged.write.mode("overwrite").partitionBy("bucket").parquet(profiles_path)
             _overwrite_partitions(spark.read.parquet(profiles_path), table, "bucket")
+            _delete(spark, f"{profiles_path}/_SUCCESS")
             for path in staged:
                 _delete(spark, path)
         finally:

@@ -131,3 +131,9 @@ def test_plan_stays_compiled(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WholeStageCodegen" in plan or "*(" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_letters_never_pass_for_digits(spark):
+    texts = ["n/n", "n-n", "n:n", "Y-n-n", "Y-5-3"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(D.normalize_times("t").alias("at")).collect()
+    assert [r["at"] for r in rows] == [None] * len(texts)

@@ -31,3 +31,21 @@ def test_command_line_runner(spark, sf001, workdir, capsys):
     assert row.registered > 0 and row.with_coupon > 0
     assert main(["list"]) == 0
     assert "profile_build" in capsys.readouterr().out
+
+
+def test_event_types_lose_all_white_space(spark):
+    from crema.operators.reports import normalized_event_type
+
+    rows = spark.createDataFrame([("Click\t",), ("\n order ",)], "event_type string").select(normalized_event_type()).collect()
+    assert [r[0] for r in rows] == ["click", "order"]
+
+
+def test_a_request_without_tags_is_refused():
+    import pytest
+
+    from crema.functions.tags import parse_tags
+
+    for request in ({}, '{"selectedTag": []}'):
+        with pytest.raises(ValueError):
+            parse_tags(request)
+    assert parse_tags({"selectedTags": []}) == []

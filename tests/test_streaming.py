@@ -23,7 +23,7 @@ def split_source(src: str, dst: str, pieces: range):
     piece files (only the pieces in ``pieces``)."""
     os.makedirs(dst, exist_ok=True)
     for name in ("coupons", "store_signups"):
-        shutil.copy(f"{src}/{name}.parquet", f"{dst}/{name}.parquet")
+        shutil.copyfile(f"{src}/{name}.parquet", f"{dst}/{name}.parquet")
     for name in GROWING:
         table = pq.read_table(f"{src}/{name}.parquet")
         os.makedirs(f"{dst}/{name}", exist_ok=True)
@@ -101,3 +101,21 @@ def test_profile_refresh_with_many_buckets(spark, sf001, workdir):
     result = SJ.stream_profile_refresh(spark, source, out=out, max_files_per_trigger=1)
     assert_same(result, PROFILE_BUILD_SQL, source)
     assert len(glob.glob(f"{out}/profiles/bucket=*")) == 8
+
+
+def test_events_that_arrive_newest_first_all_count(spark, sf001, workdir):
+    source = f"{workdir}/source"
+    split_source(sf001, source, range(0, PIECES))
+    for i in range(PIECES):  # the order of files is that of their times
+        os.utime(f"{source}/app_events/part-{i:03d}.parquet", (1_000_000 - 1000 * i,) * 2)
+    result = SJ.stream_event_dedup(spark, source, out=f"{workdir}/out", max_files_per_trigger=1)
+    assert_same(result, SJ.STREAM_EVENT_DEDUP_SQL, source)
+
+
+def test_an_audience_stream_keeps_to_its_tags(spark, sf001, workdir):
+    source = f"{workdir}/source"
+    split_source(sf001, source, range(0, 1))
+    follow = lambda sex: SJ.stream_audience_events(spark, source, [("sex", sex, "match")], out=f"{workdir}/out")
+    follow("1")
+    with pytest.raises(ValueError):
+        follow("2")
