@@ -647,3 +647,27 @@ def audience_event_activity(
     )
     ids = audience_ids.select("member_id").distinct()
     return counts.join(ids, "member_id", "left_semi")
+
+
+def coupon_expiry_tag_members(members: DataFrame, grants: DataFrame, as_of) -> DataFrame:
+    """Members with phone for each coupon-expiry tag: a coupon ended n days before ``as_of``.
+
+    Tags are those the picker offers: one to seven days for the free coupon,
+    and every other day for the rest. One row per tag and member.
+    """
+    days = F.datediff(F.lit(as_of), F.to_date("create_time")) - 8
+    free = F.col("coupon_id") == 1
+    held = (
+        grants.where((F.col("create_time") >= day_start(as_of, -15)) & (F.col("create_time") < day_start(as_of, -8)))
+        .where(free | (days % 2 == 1))
+        .where("coupon_id is not null")
+        .select(
+            F.when(free, "free_coupon_expired").otherwise("coupon_expired").alias("tag_group"),
+            days.cast("string").alias("tag"),
+            "member_id",
+        )
+        .distinct()
+    )
+    return held.join(members.select(F.col("id").alias("member_id"), "phone"), "member_id").select(
+        "tag_group", "tag", "member_id", "phone"
+    )

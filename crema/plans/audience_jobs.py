@@ -153,6 +153,12 @@ def tag_overlap(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFr
     return C.tag_overlap(spark, profiles_of(spark, source), C.preset_catalog(as_of))
 
 
+def coupon_expiry_tag_members(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Members holding each coupon-expiry tag, with phone, for reminder pushes."""
+    t = load_tables(spark, source)
+    return R.coupon_expiry_tag_members(t.members, t.coupon_grants, as_of)
+
+
 def expired_free_coupon_members(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Members whose free coupon expired exactly one to seven days ago, with phone."""
     t = load_tables(spark, source)
@@ -318,3 +324,11 @@ both_ AS (SELECT x.tag_group AS tag_group_a, x.tag AS tag_a, y.tag_group AS tag_
 SELECT pairs.*, coalesce(both_.members, 0) AS members
 FROM pairs LEFT JOIN both_ USING (tag_group_a, tag_a, tag_group_b, tag_b)
 """
+
+COUPON_EXPIRY_TAG_MEMBERS_SQL = """
+SELECT DISTINCT CASE WHEN coupon_id = 1 THEN 'free_coupon_expired' ELSE 'coupon_expired' END AS tag_group,
+       CAST(n AS VARCHAR) AS tag, m.id AS member_id, m.phone
+FROM (SELECT *, date_diff('day', CAST(create_time AS DATE), DATE '2019-11-30') - 8 AS n FROM coupon_grants) g
+JOIN members m ON m.id = g.member_id
+WHERE (coupon_id = 1 AND n BETWEEN 1 AND 7) OR (coupon_id <> 1 AND n IN (1, 3, 5, 7))
+"""

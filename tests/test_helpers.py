@@ -49,3 +49,12 @@ def test_a_request_without_tags_is_refused():
         with pytest.raises(ValueError):
             parse_tags(request)
     assert parse_tags({"selectedTags": []}) == []
+
+
+def test_coupon_expiry_tags_match_their_sql(spark, sf001):
+    from crema.plans import audience_jobs
+    from oracle import assert_same
+
+    result = audience_jobs.coupon_expiry_tag_members(spark, sf001)
+    assert result.count() > 0
+    assert_same(result, audience_jobs.COUPON_EXPIRY_TAG_MEMBERS_SQL, sf001)
