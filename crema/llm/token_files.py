@@ -9,6 +9,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ SHARD_SCHEMA = (
 RANK_BYTES = 64  # a running count of set bits is kept for every 64 bytes of a plane
 # Printable characters before the letters whose case or composition depends on others.
 PLAIN_WORD = re.compile("[!-~\u00a1-\u00ac\u00ae-\u024f]*").fullmatch
-KEPT_WORDS = 1_000_000
+SIGNS = tuple(".,;:!?")
+KEPT_WORDS = 600_000
 
 
 def default_tokenizer() -> str:
@@ -174,9 +176,15 @@ class _Encoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
-        if PLAIN_WORD(word) and "<|" not in word:
-            return b"".join(map(self.parts.__getitem__, self.cut(word.lower())))
-        return self._whole(word)
+        if not PLAIN_WORD(word) or "<|" in word:
+            return self._whole(word)
+        word = word.lower()
+        # Most words are letters alone, or with one sign behind them, and need no pattern to be cut.
+        if word.isalpha():
+            return self.parts[word]
+        if word[-1:] in SIGNS and word[:-1].isalpha():
+            return self.parts[word[:-1]] + self.parts[word[-1]]
+        return b"".join(map(self.parts.__getitem__, self.cut(word)))
 
     def _whole(self, text: str) -> bytes:
         return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -184,13 +192,19 @@ class _Encoder:
     def __call__(self, text: str) -> np.ndarray:
         if not self.by_word:
             return np.frombuffer(self._whole(text) + self.end, "<u4")
-        if len(self.words) + len(self.parts) > KEPT_WORDS:
-            self.words.clear()
-            self.parts.clear()
+        for kept in (self.words, self.parts):
+            if len(kept) > KEPT_WORDS:
+                kept.clear()
         words = text.replace("\n", " ").split(" ")
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)) + self.end, "<u4")
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str, end_id: int) -> _Encoder:
+    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
+    return _Encoder(definition, end_id)
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,
@@ -224,7 +238,7 @@ def write_token_files(
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], names=list(row))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, number = _Encoder(definition, end_id), TaskContext.get().partitionId() << 32
+        encode, number = _encoder(definition, end_id), TaskContext.get().partitionId() << 32
         ids, doc_ids, held = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
