@@ -205,12 +205,23 @@ def propensity_features(tables, cutoff, rules: Rules = RULES) -> DataFrame:
             F.count_if(F.col("coupon_channel") == rules.recharge_channel).cast("double").alias("recharges"),
         )
     )
-    events = (
-        tables["app_events"]
-        .where((F.col("event_time") < start) & (F.col("event_time") >= recent))
-        .where(F.col("member_id").isNotNull())
+    lines = (
+        before.select("order_id", "member_id")
+        .join(tables["order_items"], "order_id")
         .groupBy("member_id")
-        .agg(F.count(F.lit(1)).cast("double").alias("events_30d"))
+        .agg(F.count(F.lit(1)).cast("double").alias("lines"))
+    )
+    deliveries = (
+        tables["deliveries"]
+        .where((F.col("pick_time") < start) & (F.col("arrive_time") < start))
+        .groupBy("member_id")
+        .agg(F.count_if(F.col("arrive_time") >= recent).cast("double").alias("deliveries_30d"))
+    )
+    feedback = (
+        tables["feedback"]
+        .where(F.col("create_time") < start)
+        .groupBy("member_id")
+        .agg(F.count(F.lit(1)).cast("double").alias("feedbacks"))
     )
     labels = (
         orders.where((F.col("create_time") >= start) & (F.col("create_time") < end))
@@ -221,9 +232,11 @@ def propensity_features(tables, cutoff, rules: Rules = RULES) -> DataFrame:
     return (
         feats.join(known, "member_id", "left_semi")
         .join(grants, "member_id", "left")
-        .join(events, "member_id", "left")
+        .join(lines, "member_id", "left")
+        .join(deliveries, "member_id", "left")
+        .join(feedback, "member_id", "left")
         .join(labels, "member_id", "left")
-        .na.fill(0.0, ["grants", "recharges", "events_30d", "label"])
+        .na.fill(0.0, ["grants", "recharges", "lines", "deliveries_30d", "feedbacks", "label"])
         .withColumn("log_paid", F.log1p("paid"))
         .withColumn("per_day", F.col("orders") / (F.col("tenure") + F.lit(1.0)))
     )
@@ -231,7 +244,7 @@ def propensity_features(tables, cutoff, rules: Rules = RULES) -> DataFrame:
 
 PROPENSITY_INPUTS = (
     "orders", "orders_30d", "completed", "recency", "tenure", "log_paid", "per_day",
-    "grants", "recharges", "events_30d",
+    "grants", "recharges", "lines", "deliveries_30d", "feedbacks",
 )
 
 

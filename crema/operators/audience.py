@@ -33,9 +33,21 @@ def audience_page(
 ) -> DataFrame:
     """Rows ``offset .. offset+limit`` of the audience in ascending member id.
 
-    ``limit=None`` returns everything after ``offset``.
+    ``limit=None`` returns everything after ``offset``: the id at the offset is
+    looked up first, and the rest is a filter on it that stays spread over all
+    tasks.
     """
-    ordered = audience.select(*columns).orderBy("member_id")
+    rows = audience.select(*columns)
+    if offset and limit is None:
+        skipped = rows.select("member_id").orderBy("member_id").limit(offset)
+        edge = skipped.groupBy("member_id").count().orderBy(F.col("member_id").desc_nulls_last()).first()
+        if edge is None:
+            return rows
+        is_edge = F.col("member_id").eqNullSafe(F.lit(edge["member_id"]))
+        after = F.col("member_id").isNotNull() if edge["member_id"] is None else F.col("member_id") > edge["member_id"]
+        same_id = rows.where(is_edge).offset(edge["count"])
+        return rows.where(after).unionByName(same_id).orderBy("member_id")
+    ordered = rows.orderBy("member_id")
     if offset:
         ordered = ordered.offset(offset)
     if limit is not None:

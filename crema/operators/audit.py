@@ -42,8 +42,14 @@ def _check(df: DataFrame, table: str, check: str, value) -> DataFrame:
 
 
 def row_checks(df: DataFrame, table: str) -> DataFrame:
-    """``rows`` and ``repeated_rows`` (rows minus distinct rows) from one aggregate."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    """``rows`` and ``repeated_rows`` (rows minus distinct rows) from one aggregate.
+
+    Rows are told apart by 128 bits of hashes over all columns, so only those
+    are shuffled. The hashes skip NULLs, so where they stand is hashed as well.
+    """
+    parts = [*(F.col(c) for c in df.columns), *(F.col(c).isNull() for c in df.columns)]
+    digests = df.select(F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(1), *parts).alias("h2"))
+    per_row = digests.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"))
     totals = per_row.agg(F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("repeated"))
     both = totals.select(
         F.stack(F.lit(2), F.lit("rows"), F.col("rows"), F.lit("repeated_rows"), F.col("repeated")).alias(

@@ -199,3 +199,23 @@ def test_latest_delivery_breaks_ties_on_pick_up(spark):
     ]
     got = {r.member_id: r.over_time for r in P.delivery_duration(frame(spark, "deliveries", rows)).collect()}
     assert got == {1: 1200, 2: 4200, 3: -60}
+
+
+def test_everything_after_an_offset_keeps_rows_that_share_an_id(spark):
+    rows = spark.createDataFrame([(None, "a"), (3, "b"), (1, "c"), (3, "d"), (5, "e")], "member_id long, phone string")
+    ids = lambda offset: [r.member_id for r in A.audience_page(rows, offset=offset, limit=None).collect()]
+    assert [ids(n) for n in range(1, 6)] == [[1, 3, 3, 5], [3, 3, 5], [3, 5], [5], []]
+
+
+def test_rows_that_differ_in_where_a_null_stands_are_not_repeated(spark):
+    from crema.operators.audit import row_checks
+
+    rows = spark.createDataFrame([(1, None), (None, 1), (1, 1), (1, 1)], "a int, b int")
+    assert {r.check: r.rows for r in row_checks(rows, "t").collect()} == {"rows": 4, "repeated_rows": 1}
+
+
+def test_repurchase_features_come_from_before_the_cutoff(shop):
+    from crema.operators.analytics import propensity_features
+
+    (row,) = propensity_features(shop, "2019-11-23").collect()
+    assert (row.member_id, row.orders, row.lines, row.deliveries_30d, row.grants, row.label) == (1, 2, 3, 2, 1, 0)
