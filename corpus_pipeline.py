@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share a ten-word passage with a benchmark item."""
+    """Drop documents that share a ten-word passage with a benchmark item, be it with one word changed, added or missing."""
     return without_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 

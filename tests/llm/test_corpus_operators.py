@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -12,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from crema.llm import simhash
+from crema.llm import decontaminate, simhash
 from crema.llm.chat import chat_examples, read_back
 from crema.llm.decontaminate import find_benchmark_passages, without_benchmark_passages
 from crema.llm.exact_dedup import resolve_copies
@@ -131,6 +132,59 @@ def test_benchmark_passages(spark, docs):
     assert sorted(r.doc_id for r in clean.collect()) == [i for i, e in expected.items() if not e[1]]
 
 
+def fewest_edits(words: list[str], wanted: list[str]) -> int:
+    """The least number of words changed, added or missing where ``wanted`` stands best in ``words``."""
+    row = list(range(len(wanted) + 1))
+    best = row[-1]
+    for word in words:
+        above, row = row, [0]
+        for i, w in enumerate(wanted):
+            row.append(min(above[i] + (w != word), above[i + 1] + 1, row[i] + 1))
+        best = min(best, row[-1])
+    return best
+
+
+@pytest.mark.parametrize("slop", [0, 1, 2])
+def test_benchmark_passages_with_edited_words(spark, monkeypatch, slop):
+    monkeypatch.setattr(decontaminate, "PART_WINDOWS", 7)
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = {str(i): rng.choices(vocabulary, k=n) for i, n in enumerate([3, 5, 9, 10, 10, 12, 15, 19, 40])}
+    texts = {}
+    for i in range(150):  # made-up leaks: part of an item with a few words changed, added or missing
+        item = rng.choice(list(items.values()))
+        start = rng.randrange(max(1, len(item) - 9))
+        leak = item[start : start + rng.randint(9, 14)]
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(leak))
+            leak[at : at + rng.randint(0, 1)] = rng.choices(["new", *vocabulary], k=rng.randint(0, 1))
+        texts[i] = rng.choices(vocabulary, k=rng.randrange(12)) + leak + rng.choices(vocabulary, k=rng.randrange(12))
+    expected = {}
+    for i, words in texts.items():
+        edits = {
+            name: min(fewest_edits(words, item[s : s + 10]) for s in range(max(1, len(item) - 9))) for name, item in items.items()
+        }
+        near = [n for n, e in edits.items() if 0 < e <= min(slop, min(10, len(items[n])) // 5)]
+        expected[i] = ([n for n, e in edits.items() if e == 0], near)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id string, text string")
+    found = find_benchmark_passages(docs, benchmark, slop=slop).collect()
+    assert {r.doc_id: (r["items"], r.near_items) for r in found} == expected
+    clean = without_benchmark_passages(docs, benchmark, slop=slop)
+    assert {r.doc_id for r in clean.collect()} == {i for i, e in expected.items() if e == ([], [])}
+    assert bool(slop) == any(near for _, near in expected.values())
+
+
+def test_a_changed_word_does_not_hide_a_benchmark_item(spark):
+    item = "which of these four rivers flows north into the cold sea"
+    texts = [(1, item.replace("flows", "runs")), (2, item.replace("flows", "always flows")), (3, item.replace("flows ", "")), (4, item[:20])]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([("q", item)], "item_id string, text string")
+    found = {r.doc_id: (r.n_hit, r["items"], r.near_items) for r in find_benchmark_passages(docs, benchmark).collect()}
+    assert found == {1: (0, [], ["q"]), 2: (0, [], ["q"]), 3: (0, [], ["q"]), 4: (0, [], [])}
+    assert [r.doc_id for r in without_benchmark_passages(docs, benchmark).collect()] == [4]
+
+
 def test_the_mix_comes_to_its_targets(docs):
     rows = mix_sources(docs, block_words=4).collect()
     size = {i: len(re.findall("[^\x20\x09-\x0d]+", t or "")) for i, t in TEXTS.items()}
