@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -36,6 +37,8 @@ HINTS = (
     re.compile(r"version|isbn|order|invoice|token|key|[=#$€]", re.I),
 )
 CONTEXT = 24
+# Scores are counted in steps of one in so many, which bounds the counts of any table.
+SCORE_STEPS = 1000
 
 Span = tuple[str, int, int]
 
@@ -130,6 +133,13 @@ class SpanJudge:
         return added
 
 
+def examples_of(text: str) -> list[tuple[Span, float]]:
+    """Confirmed spans (1.0), and loose candidates that touch none of them (0.0)."""
+    strict = strict_spans(text)
+    loose = [s for s in set(candidate_spans(text)) if all(s[2] <= b[1] or s[1] >= b[2] for b in strict)]
+    return [(s, 1.0) for s in strict] + [(s, 0.0) for s in loose]
+
+
 def fit_span_judge(
     docs: DataFrame,
     *,
@@ -140,50 +150,62 @@ def fit_span_judge(
 ) -> SpanJudge:
     """Learn from what the strict rules confirm to judge what they cannot.
 
-    In about ``sample_docs`` documents, chosen by a hash of their text,
-    confirmed spans are examples of personal data and loose candidates that
-    touch none of them are not. A quarter of the examples sets each kind's
-    threshold: the lowest at which ``min_precision`` of the spans above it are
-    confirmed ones. A kind without such a threshold accepts no candidates.
+    Confirmed spans are examples of personal data, and loose candidates that
+    touch none of them are not. The trees learn from at most about
+    ``sample_docs`` different texts, chosen by their hash. The examples of all
+    documents set each kind's threshold: the lowest at which ``min_precision``
+    of the spans above it are confirmed ones. A kind without such a threshold
+    accepts no candidates.
     """
 
     def examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
-            for text in frame["text"]:
-                strict = strict_spans(text)
-                loose = [s for s in set(candidate_spans(text)) if all(s[2] <= b[1] or s[1] >= b[2] for b in strict)]
-                rows += [(s[0], label, features(text, s)) for label, spans in ((1.0, strict), (0.0, loose)) for s in spans]
-            yield pd.DataFrame(rows, columns=["kind", "label", "row"])
+            rows = [(label, features(text, span)) for text in frame["text"] for span, label in examples_of(text)]
+            yield pd.DataFrame(rows, columns=["label", "row"])
 
     texts = docs.select(F.col(text_col).alias("text")).where("length(text) > 0")
     parts = max(1, docs.count() // sample_docs)
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0)
-    found = stored(chosen.mapInPandas(examples, "kind string, label double, row array<double>"))
-    part = F.pmod(F.xxhash64("row"), F.lit(4))
-    training = found.where(part > 0).select("label", array_to_vector("row").alias("features"))
+    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0).distinct()
+    found = stored(chosen.mapInPandas(examples, "label double, row array<double>"))
+    training = found.select("label", array_to_vector("row").alias("features"))
     if training.select("label").distinct().count() < 2:
         return SpanJudge([], [], {})
     model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(training)
     judge = SpanJudge(read_trees(model.toDebugString), list(model.treeWeights), {})
-    counts = found.where(part == 0).groupBy("kind", "label", "row").count()
-    judge.thresholds = calibrated(judge, counts.toLocalIterator(), min_precision)
+    judge.thresholds = calibrated(score_counts(texts, judge).collect(), min_precision)
     return judge
 
 
-def calibrated(judge: SpanJudge, examples: Iterator, min_precision: float) -> dict[str, float]:
-    """For each kind, the lowest probability above which enough examples are confirmed."""
-    scored: dict[str, list] = {}
-    for e in examples:
-        scored.setdefault(e["kind"], []).append((judge.probability(e["row"]), e["label"], e["count"]))
-    thresholds = {}
-    for kind, rows in scored.items():
-        right = total = 0
-        for p in sorted({r[0] for r in rows}, reverse=True):
-            right += sum(n * label for q, label, n in rows if q == p)
-            total += sum(n for q, _, n in rows if q == p)
-            if right >= min_precision * total and p >= 0.5:
-                thresholds[kind] = p
+def score_counts(texts: DataFrame, judge: SpanJudge) -> DataFrame:
+    """How many examples of each kind and label have which score, rounded down to a step."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, known = Counter(), {}
+        for frame in frames:
+            for text in frame["text"]:
+                for span, label in examples_of(text):
+                    row = tuple(features(text, span))
+                    if row not in known:
+                        known[row] = math.floor(judge.probability(row) * SCORE_STEPS)
+                    total[span[0], label, known[row]] += 1
+            known.clear()
+        yield pd.DataFrame([(*key, n) for key, n in total.items()], columns=["kind", "label", "step", "n"])
+
+    counted = texts.mapInPandas(count, "kind string, label double, step int, n long")
+    return counted.groupBy("kind", "label", "step").agg(F.sum("n").alias("n"))
+
+
+def calibrated(counts: list, min_precision: float) -> dict[str, float]:
+    """For each kind, the lowest score above which enough examples are confirmed."""
+    thresholds, right, total = {}, Counter(), Counter()
+    steps: dict[tuple[str, int], list] = {}
+    for c in counts:
+        steps.setdefault((c["kind"], c["step"]), []).append(c)
+    for kind, step in sorted(steps, reverse=True):
+        right[kind] += sum(c["n"] for c in steps[kind, step] if c["label"])
+        total[kind] += sum(c["n"] for c in steps[kind, step])
+        if right[kind] >= min_precision * total[kind] and 2 * step >= SCORE_STEPS:
+            thresholds[kind] = step / SCORE_STEPS
     return thresholds
 
 

@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -19,7 +19,7 @@ from crema.llm.decontaminate import find_benchmark_passages, without_benchmark_p
 from crema.llm.exact_dedup import resolve_copies
 from crema.llm.line_dedup import drop_repeated_lines
 from crema.llm.mixing import mix_sources, mixed_documents
-from crema.llm.personal_data import find_personal_data, strict_spans
+from crema.llm.personal_data import find_personal_data, fit_span_judge, score_counts, strict_spans
 from crema.llm.quality import RuleScore, fit_quality_rules, good_documents, quality_scores
 from crema.llm.simhash import near_duplicates, one_of_each_group
 from crema.llm.token_files import WaveletMatrix, default_tokenizer, read_documents, write_token_files
@@ -255,6 +255,19 @@ def test_personal_data_without_examples_to_learn_from(docs):
     assert all(r.spans == [] for r in find_personal_data(docs).collect())
 
 
+def test_thresholds_come_from_all_documents(spark):
+    # Made-up numbers and addresses. One text has all the copies, and one document the only server address.
+    texts = [f"call me: +49 30 {1000000 + 7 * i} now, order {20000000 + 13 * i} sent" for i in range(300)]
+    texts += ["write to somebody@example.org or ask"] * 150 + ["call me: 192.168.100.200 now, thanks"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    judge = fit_span_judge(docs, sample_docs=40)
+    counts = Counter()
+    for r in score_counts(docs.select("text"), judge).collect():
+        counts[r.kind, r.label] += r.n
+    assert counts["phone", 1.0] == 300 and counts["email", 1.0] == 150 and counts["ip", 1.0] == 1
+    assert {"phone", "ip"} <= set(judge.thresholds)
+
+
 def test_quality_rules_on_held_out_documents(spark):
     good = [(i, f"{PROSE} number {i} " * (1 + i % 5), 1) for i in range(300)]
     bad = [(300 + i, f"$$$ BUY | NOW {i} !!! " * (1 + i % 7), 0) for i in range(300)]
