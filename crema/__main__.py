@@ -19,7 +19,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from crema.plans import analytics_jobs, audience_jobs, date_jobs, profile_jobs, report_jobs
+from crema.plans import activity_jobs, analytics_jobs, audience_jobs, date_jobs, profile_jobs, report_jobs
 from crema.session import configure
 from crema.streaming import jobs as stream_jobs
 
@@ -27,7 +27,7 @@ from crema.streaming import jobs as stream_jobs
 def available_jobs() -> dict:
     """Public functions of the job modules whose first parameters are (spark, source)."""
     jobs = {}
-    for module in (profile_jobs, audience_jobs, report_jobs, date_jobs, analytics_jobs, stream_jobs):
+    for module in (profile_jobs, audience_jobs, report_jobs, date_jobs, activity_jobs, analytics_jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -115,8 +115,9 @@ def trimmed(col) -> Column:
 
 
 def _from_fields(values: dict[str, Column]) -> Column:
+    # Spark takes second 60 for the next minute; here it is no time at all.
     return F.try_make_timestamp_ntz(
-        values["yyyy"], values["MM"], values["dd"], values["HH"], values["mm"], values["ss"]
+        values["yyyy"], values["MM"], values["dd"], values["HH"], values["mm"], F.nullif(values["ss"], F.lit(60))
     )
 
 

@@ -77,3 +77,20 @@ def audience_sizes(profiles: DataFrame, selections: dict) -> DataFrame:
     return counts.select(F.stack(F.lit(len(names)), *pairs).alias("selection", "members")).select(
         "selection", F.col("members").cast("bigint")
     )
+
+
+def campaign_members(profiles: DataFrame, campaigns: dict) -> DataFrame:
+    """``(campaign, member_id, phone)`` for every member each named tag request selects.
+
+    One scan for all campaigns: each profile yields the names of the campaigns
+    that select it, so the plan has no shuffle and no join.
+    """
+    schema = profiles.schema
+    names = [F.when(selection_predicate(tags, schema), F.lit(name)) for name, tags in campaigns.items()]
+    chosen = F.array_compact(F.array(*names)).cast("array<string>")
+    return profiles.select(F.explode(chosen).alias("campaign"), "member_id", "phone")
+
+
+def shared_members(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Members of ``first`` whose member_id is also in ``second``, with the columns of ``first``."""
+    return first.join(second.select("member_id"), "member_id", "left_semi").select("member_id", "phone")

@@ -102,6 +102,46 @@ def assign_tags(profiles: DataFrame, catalog: list[PresetTag]) -> DataFrame:
     ).select("member_id", "t.tag_group", "t.tag")
 
 
+def tag_changes(
+    now: DataFrame, now_catalog: list[PresetTag], before: DataFrame, before_catalog: list[PresetTag]
+) -> DataFrame:
+    """``(member_id, tag_group, tag, change)`` for every tag held in only one of two profile tables.
+
+    ``change`` is ``gained`` for tags held in ``now`` and ``lost`` for tags held
+    in ``before``. Both catalogs list the same tags. Each profile becomes the
+    list of its tags' numbers, so one row per member and table is shuffled,
+    never one per tag, and the two lists are compared as arrays.
+    """
+
+    def held(profiles: DataFrame, catalog: list[PresetTag], is_now: bool) -> DataFrame:
+        schema = profiles.schema
+        numbers = F.array_compact(
+            F.array(*[F.when(t.predicate(schema), F.lit(i)) for i, t in enumerate(catalog, 1)])
+        )
+        return profiles.select("member_id", F.lit(is_now).alias("is_now"), numbers.alias("tags"))
+
+    sides = held(now, now_catalog, True).unionByName(held(before, before_catalog, False))
+    of = lambda side: F.flatten(F.collect_list(F.when(side, F.col("tags"))))
+    changes = lambda some, others, change: F.transform(
+        F.array_except(some, others), lambda i: F.struct(i.alias("i"), F.lit(change).alias("change"))
+    )
+    labels = F.array(*[F.struct(F.lit(t.group).alias("tag_group"), F.lit(t.tag).alias("tag")) for t in now_catalog])
+    return (
+        sides.groupBy("member_id")
+        .agg(of(F.col("is_now")).alias("now"), of(~F.col("is_now")).alias("before"))
+        .select(
+            "member_id",
+            F.explode(
+                F.concat(
+                    changes(F.col("now"), F.col("before"), "gained"), changes(F.col("before"), F.col("now"), "lost")
+                )
+            ).alias("c"),
+        )
+        .select("member_id", F.element_at(labels, F.col("c.i")).alias("label"), "c.change")
+        .select("member_id", "label.tag_group", "label.tag", "change")
+    )
+
+
 def _stack(df: DataFrame, labels: list[tuple], value_cols: list[str], names: list[str]) -> DataFrame:
     args = []
     for label, col in zip(labels, value_cols):

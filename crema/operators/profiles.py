@@ -14,12 +14,13 @@ an order once per line and multiply profile rows, for reconciling old figures.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crema.operators.common import bounded_broadcast, latest_first_key, seconds_between
+from crema.operators.common import bounded_broadcast, day_start, latest_first_key, seconds_between
 from crema.operators.schemas import PROFILE_SCHEMA, RECHARGE, RULES, SPEND, Rules
 
 
@@ -245,6 +246,26 @@ def _profile_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PROFILE_SCHEMA.fields])
 
 
+# When a row of each table came about. Order lines have no time: they go with their order.
+ROW_TIMES = {
+    "members": "create_time",
+    "member_orders": "create_time",
+    "coupon_grants": "create_time",
+    "deliveries": "arrive_time",
+    "feedback": "create_time",
+}
+
+
+def tables_on(tables, day: dt.date) -> dict:
+    """The profile's source tables as they stood at the end of ``day``.
+
+    Rows dated later are left out, rows without a date stay.
+    """
+    end = day_start(day, 1)
+    kept = {name: tables[name].where(F.col(at).isNull() | (F.col(at) < end)) for name, at in ROW_TIMES.items()}
+    return kept | {name: tables[name] for name in ("order_items", "coupons")}
+
+
 def build_profiles(tables, rules: Rules = RULES) -> DataFrame:
     """One profile row per member; features a member lacks stay NULL.
 

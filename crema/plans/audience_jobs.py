@@ -9,6 +9,8 @@ the stored profile table, as a download would.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +18,12 @@ from crema.functions.tags import parse_tags, selection_predicate
 from crema.operators import audience as A
 from crema.operators import catalog as C
 from crema.operators import reports as R
+from crema.operators.profiles import ROW_TIMES, build_profiles, tables_on
 from crema.operators.schemas import DEFAULT_AS_OF, PROFILE_SCHEMA, as_date
-from crema.plans.profile_jobs import PROFILE_BUILD_SQL, profile_build, profiles_of
-from crema.sources.sinks import export_audience, job_folder, write_table
-from crema.sources.tables import load_tables
+from crema.plans.profile_jobs import PROFILE_BUILD_SQL, profile_build, profiles_of, stored_profiles
+from crema.sources.builds import latest_build, new_build, write_build
+from crema.sources.sinks import export_audience, export_campaigns, job_folder
+from crema.sources.tables import PROFILE_SOURCES, load_tables
 
 # Default selections of the audience jobs (name, value, type).
 MALE_OR_MINI_PROGRAM_NON_FOLLOWERS_EXCLUDED = [
@@ -29,6 +33,18 @@ MALE_OR_MINI_PROGRAM_NON_FOLLOWERS_EXCLUDED = [
 ]
 FOLLOWING_REPEAT_BUYERS = [("orderCount", "2", "rangeGte"), ("subOpenId", "null", "notMatch")]
 
+# Campaigns whose phone files ``campaign_exports`` writes by default.
+CAMPAIGNS = {
+    "repeat_followers": {"selectedTags": FOLLOWING_REPEAT_BUYERS},
+    "free_coupon_expired": {"selectedTags": [("freeCouponTime", "2019-11-21", "match")]},
+    "slow_or_complained": {"selectedTags": [("overTime", "2700", "rangeGte"), ("feedBack", "4", "match")]},
+}
+# Audiences that ``audience_overlap`` stores and compares by default.
+COMPARED_AUDIENCES = {
+    "repeat_followers": FOLLOWING_REPEAT_BUYERS,
+    "men_or_mini_program": MALE_OR_MINI_PROGRAM_NON_FOLLOWERS_EXCLUDED,
+}
+
 # Candidate audiences sized by ``audience_sizes`` by default.
 DEFAULT_SELECTIONS = {
     "all": [],
@@ -117,17 +133,88 @@ def audience_export(
     """The audience download: the first ``limit`` selected members by id, written as
     ``[id,phone]`` CR LF lines. Reads the stored profile table."""
     page = A.audience_page(_stored_audience(spark, source, tags, out), limit=limit)
-    export_audience(page, f"{job_folder(spark, 'audience_export', out)}/member.txt")
+    export_audience(page, f"{job_folder(spark, 'audience_export', source, out)}/member.txt")
     return page
 
 
 def audience_export_full(spark: SparkSession, source: str, tags=None, out: str | None = None) -> DataFrame:
     """Export a whole audience (no page cap) as ``[id,phone]`` CR LF lines."""
     audience = _stored_audience(spark, source, tags, out).select("member_id", "phone")
-    export_audience(audience, f"{job_folder(spark, 'audience_export_full', out)}/member.txt")
+    export_audience(audience, f"{job_folder(spark, 'audience_export_full', source, out)}/member.txt")
     return audience
 
 
+def campaign_exports(
+    spark: SparkSession, source: str, requests: dict | None = None, out: str | None = None
+) -> DataFrame:
+    """One phone file per campaign, selected from the profile table as it is stored.
+
+    ``requests`` maps campaign names to ``{"selectedTags": [...]}`` requests. All
+    of them are checked before anything is read or written. A profile table is
+    built only if none is stored yet. One scan of it feeds every file. Each run
+    writes to a folder of its own, with one folder per campaign in it.
+    """
+    requests = CAMPAIGNS if requests is None else requests
+    tags = {_checked_name(name): _checked_request(request) for name, request in requests.items()}
+    profiles = stored_profiles(spark, source, out=f"{out}/profiles" if out else None)
+    selected = A.campaign_members(profiles, tags)
+    export_campaigns(selected, list(tags), new_build(spark, job_folder(spark, "campaign_exports", source, out)))
+    return selected
+
+
+def _checked_name(name: str) -> str:
+    if not re.fullmatch(r"[\w .-]+", name):
+        raise ValueError(f"campaign {name!r} cannot name a folder; use letters, digits, spaces and . _ -")
+    return name
+
+
+def _checked_request(request) -> list:
+    if request is None or isinstance(request, (list, tuple)):
+        raise ValueError("a campaign request is an object with selectedTags")
+    tags = parse_tags(request)
+    selection_predicate(tags, PROFILE_SCHEMA)
+    return tags
+
+
+def store_audience(
+    spark: SparkSession, source: str, name: str, tags, out: str | None = None
+) -> DataFrame:
+    """Keep the members selected by ``tags`` under ``name``, replacing what it held; returns them as stored."""
+    selected = _ids_and_phones(profiles_of(spark, source), tags)
+    return spark.read.parquet(write_build(selected, _audience_folder(spark, source, name, out)))
+
+
+def read_audience(spark: SparkSession, source: str, name: str, out: str | None = None) -> DataFrame:
+    """The audience kept under ``name``, as it was stored. A name never stored raises KeyError."""
+    build = latest_build(spark, _audience_folder(spark, source, name, out))
+    if build is None:
+        raise KeyError(f"no audience is stored as {name!r}")
+    return spark.read.parquet(build)
+
+
+def _audience_folder(spark: SparkSession, source: str, name: str, out: str | None) -> str:
+    return f"{job_folder(spark, 'audiences', source, out)}/{quote(name, safe='')}"
+
+
+def audience_overlap(
+    spark: SparkSession, source: str, first: str | None = None, second: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Members in both of two stored audiences, with the phone that the first one holds.
+
+    Without names it selects and stores the two audiences of
+    ``COMPARED_AUDIENCES`` and compares those. Named audiences are compared as
+    they were stored; one of ``COMPARED_AUDIENCES`` is stored first if it never was.
+    """
+    names = [first, second]
+    for i, (name, tags) in enumerate(COMPARED_AUDIENCES.items()):
+        folder = _audience_folder(spark, source, name, out)
+        if names[i] is None or (name in names and latest_build(spark, folder) is None):
+            store_audience(spark, source, name, tags, out)
+        names[i] = names[i] or name
+    mine, other = (read_audience(spark, source, name, out) for name in names)
+    return A.shared_members(mine, other)
+
+
 def audience_sizes(spark: SparkSession, source: str, selections: dict | None = None) -> DataFrame:
     """Size many candidate audiences in one pass over the profiles."""
     return A.audience_sizes(profiles_of(spark, source), selections or DEFAULT_SELECTIONS)
@@ -138,9 +225,18 @@ def member_tag_assignment(
 ) -> DataFrame:
     """Evaluate every preset tag on every profile; store the (member, tag) pairs that hold."""
     tags = C.assign_tags(profiles_of(spark, source), C.preset_catalog(as_of))
-    target = job_folder(spark, "member_tags", out)
-    write_table(tags, target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(write_build(tags, job_folder(spark, "member_tags", source, out)))
+
+
+def tag_changes(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, before=None) -> DataFrame:
+    """Members who gained or lost a preset tag between the ends of two days (default: since the day before)."""
+    as_of = as_date(as_of)
+    before = as_of - dt.timedelta(days=1) if before is None else as_date(before)
+    tables = load_tables(spark, source).load_all(PROFILE_SOURCES)
+    return C.tag_changes(
+        build_profiles(tables_on(tables, as_of)), C.preset_catalog(as_of),
+        build_profiles(tables_on(tables, before)), C.preset_catalog(before),
+    )
 
 
 def tag_coverage(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -226,6 +322,20 @@ AUDIENCE_EXPORT_SQL = f"""
 
 AUDIENCE_EXPORT_FULL_SQL = FOLLOWER_REPEAT_BUYERS_SQL
 
+CAMPAIGN_EXPORTS_SQL = f"""
+WITH p AS ({PROFILE_BUILD_SQL})
+SELECT 'repeat_followers' AS campaign, member_id, phone FROM p
+  WHERE order_count >= 2 AND NOT coalesce(sub_open_id = 'null', false)
+UNION ALL SELECT 'free_coupon_expired', member_id, phone FROM p WHERE list_contains(free_coupon_time, DATE '2019-11-21')
+UNION ALL SELECT 'slow_or_complained', member_id, phone FROM p
+  WHERE coalesce(over_time >= 2700, false) OR coalesce(feedback = 4, false)
+"""
+
+AUDIENCE_OVERLAP_SQL = f"""
+SELECT member_id, phone FROM ({FOLLOWER_REPEAT_BUYERS_SQL})
+WHERE member_id IN (SELECT member_id FROM ({AUDIENCE_SELECTION_SQL}))
+"""
+
 AUDIENCE_SIZES_SQL = f"""
 WITH p AS ({PROFILE_BUILD_SQL})
 SELECT 'all' AS selection, count(*) AS members FROM p
@@ -295,16 +405,33 @@ def _catalog_sql_conditions(as_of=DEFAULT_AS_OF) -> list[tuple[str, str, str]]:
     return out
 
 
-def _tag_table_sql() -> str:
+def _tag_table_sql(as_of=DEFAULT_AS_OF, profiles: str = f"p AS ({PROFILE_BUILD_SQL})") -> str:
     parts = [
         f"SELECT member_id, '{g}' AS tag_group, '{t}' AS tag FROM p WHERE coalesce({c}, false)"
-        for g, t, c in _catalog_sql_conditions()
+        for g, t, c in _catalog_sql_conditions(as_of)
     ]
-    return f"WITH p AS ({PROFILE_BUILD_SQL})\n" + "\nUNION ALL ".join(parts)
+    return f"WITH {profiles}\n" + "\nUNION ALL ".join(parts)
 
 
 MEMBER_TAG_ASSIGNMENT_SQL = _tag_table_sql()
 
+
+def _tags_on_sql(day: str) -> str:
+    """The tags held at the end of a day, from the rows that the tables held by then."""
+    then = [
+        f"{table}_then AS (SELECT * FROM {table} WHERE {at} IS NULL OR {at} < DATE '{day}' + 1)"
+        for table, at in ROW_TIMES.items()
+    ]
+    profiles = re.sub(rf"FROM ({'|'.join(ROW_TIMES)})\b", r"FROM \1_then", PROFILE_BUILD_SQL)
+    return _tag_table_sql(day, ", ".join([*then, f"p AS ({profiles})"]))
+
+
+TAG_CHANGES_SQL = f"""
+WITH a AS ({_tags_on_sql("2019-11-30")}), b AS ({_tags_on_sql("2019-11-29")})
+SELECT *, 'gained' AS change FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL SELECT *, 'lost' FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+"""
+
 TAG_COVERAGE_SQL = f"""
 WITH p AS ({PROFILE_BUILD_SQL})
 """ + "\nUNION ALL ".join(

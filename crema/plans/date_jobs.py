@@ -115,7 +115,7 @@ def signup_time_cleaning(spark: SparkSession, source: str, out: str | None = Non
     quarantine are both read from that written copy.
     """
     cleaned = clean_signups(load_tables(spark, source).store_signups)
-    folder = job_folder(spark, "signup_cleaning", out)
+    folder = job_folder(spark, "signup_cleaning", source, out)
     write_table(cleaned, f"{folder}/parsed")
     parsed = spark.read.parquet(f"{folder}/parsed")
     quarantine = parsed.where(

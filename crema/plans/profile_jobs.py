@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crema.operators import profiles as P
 from crema.operators.schemas import DOCUMENT_FIELDS
+from crema.sources.builds import latest_build, new_build
 from crema.sources.sinks import job_folder, read_profiles, write_profiles, write_table
 from crema.sources.tables import PROFILE_SOURCES, load_tables
 
@@ -80,13 +81,20 @@ def profile_build(spark: SparkSession, source: str, out: str | None = None) -> D
     """Build the profile table from the seven tables and store it.
 
     The tables are read with their declared schemas (a type mismatch fails the
-    job before anything is written); the table is overwritten, so a rerun on
-    the same input leaves the same table. Returns the stored table.
+    job before anything is written). The new build replaces the earlier one for
+    every later reader; frames that already read the earlier one keep working.
+    Returns the stored table.
     """
     tables = load_tables(spark, source).load_all(PROFILE_SOURCES)
-    target = job_folder(spark, "profiles", out)
-    write_profiles(P.build_profiles(tables), target)
-    return read_profiles(spark, target)
+    build = new_build(spark, job_folder(spark, "profiles", source, out))
+    write_profiles(P.build_profiles(tables), build)
+    return read_profiles(spark, build)
+
+
+def stored_profiles(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """The profile table as last built for these tables; built now only if there is none."""
+    build = latest_build(spark, job_folder(spark, "profiles", source, out))
+    return read_profiles(spark, build) if build else profile_build(spark, source, out)
 
 
 def profile_build_as_written(spark: SparkSession, source: str) -> DataFrame:
@@ -109,7 +117,7 @@ def profile_documents(profiles: DataFrame) -> DataFrame:
 def profile_document_export(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Export profiles as JSON documents, one per line, replacing earlier output."""
     docs = profile_documents(profiles_of(spark, source))
-    target = job_folder(spark, "profile_documents", out)
+    target = job_folder(spark, "profile_documents", source, out)
     write_table(docs.select(F.col("document").alias("value")), target, fmt="text")
     return docs
 

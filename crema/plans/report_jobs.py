@@ -22,8 +22,8 @@ FUNNEL_START = dt.datetime(2019, 11, 28)
 FUNNEL_END = dt.datetime(2019, 11, 30)
 
 
-def _written(spark: SparkSession, df: DataFrame, job: str, out: str | None) -> DataFrame:
-    target = job_folder(spark, job, out)
+def _written(spark: SparkSession, df: DataFrame, job: str, source: str, out: str | None) -> DataFrame:
+    target = job_folder(spark, job, source, out)
     write_json_lines(df, target)
     return spark.read.schema(df.schema).json(target)
 
@@ -53,7 +53,7 @@ def member_overview_report(spark: SparkSession, source: str, out: str | None = N
     """Distributions, subscription counts and member heat as one JSON record."""
     t = load_tables(spark, source)
     return _written(
-        spark, R.member_overview(t.members, t.member_orders, t.coupon_grants), "member_overview", out
+        spark, R.member_overview(t.members, t.member_orders, t.coupon_grants), "member_overview", source, out
     )
 
 
@@ -83,7 +83,7 @@ def purchase_funnel_report(spark: SparkSession, source: str, out: str | None = N
     """The six-stage dashboard funnel with percent of the first stage, as JSON lines."""
     t = load_tables(spark, source)
     return _written(
-        spark, R.purchase_funnel_stages(t.member_orders, t.coupon_grants), "purchase_funnel", out
+        spark, R.purchase_funnel_stages(t.member_orders, t.coupon_grants), "purchase_funnel", source, out
     )
 
 
@@ -119,7 +119,7 @@ def week_over_week_report(
     """Last seven days of sign-ups and orders beside a week earlier, as JSON lines."""
     t = load_tables(spark, source)
     return _written(
-        spark, R.week_over_week_report(t.members, t.member_orders, as_of), "week_over_week", out
+        spark, R.week_over_week_report(t.members, t.member_orders, as_of), "week_over_week", source, out
     )
 
 
@@ -143,7 +143,7 @@ def coupon_reminder_report(
 ) -> DataFrame:
     """Both coupon reminder lists with days left, as JSON lines."""
     lists = R.coupon_reminder_lists(load_tables(spark, source).coupon_grants, as_of)
-    return _written(spark, lists.select("kind", "day", "grants", "days_left"), "coupon_reminders", out)
+    return _written(spark, lists.select("kind", "day", "grants", "days_left"), "coupon_reminders", source, out)
 
 
 def daily_member_growth(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -166,7 +166,7 @@ def growth_series_report(
 ) -> DataFrame:
     """The growth line chart over nine days, as JSON lines."""
     t = load_tables(spark, source)
-    return _written(spark, R.growth_series(t.members, t.member_orders, as_of), "growth_series", out)
+    return _written(spark, R.growth_series(t.members, t.member_orders, as_of), "growth_series", source, out)
 
 
 def growth_series_as_written(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -192,7 +192,7 @@ def source_table_audit(spark: SparkSession, source: str, out: str | None = None)
     Every table is read with its declared schema, so a missing or retyped
     column fails the job.
     """
-    return _written(spark, audit_tables(load_tables(spark, source)), "source_audit", out)
+    return _written(spark, audit_tables(load_tables(spark, source)), "source_audit", source, out)
 
 
 

@@ -6,9 +6,10 @@ the same output (no duplicates on retry or rerun).
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crema.operators.schemas import PROFILE_SCHEMA
@@ -38,9 +39,16 @@ def output_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
-def job_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
-    """Output folder of a job: ``out`` if given, else ``<output_root>/crema/<job>``."""
-    return out.rstrip("/") if out else f"{output_root(spark)}/crema/{job}"
+def job_folder(spark: SparkSession, job: str, source: str, out: str | None = None, request: str = "") -> str:
+    """Output folder of a job: ``out`` if given, else one per job and source folder.
+
+    Jobs on different source folders never share an output, and neither do
+    different ``request`` texts of one job.
+    """
+    if out:
+        return out.rstrip("/")
+    tag = hashlib.sha1(f"{source.rstrip('/')}{request}".encode()).hexdigest()[:10]
+    return f"{output_root(spark)}/crema/{job}-{tag}"
 
 
 def write_table(
@@ -80,16 +88,13 @@ def to_json_rows(df: DataFrame) -> DataFrame:
     return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("json"))
 
 
-def audience_lines(audience: DataFrame) -> DataFrame:
-    """``[member_id,phone]`` text per member; a NULL value prints ``null``."""
-    return audience.select(
-        "member_id",
-        F.format_string(
-            "[%s,%s]",
-            F.coalesce(F.col("member_id").cast("string"), F.lit("null")),
-            F.coalesce(F.col("phone"), F.lit("null")),
-        ).alias("line"),
-    )
+def audience_line() -> Column:
+    """``[member_id,phone]`` text of a member; a NULL value prints ``null``."""
+    return F.format_string(
+        "[%s,%s]",
+        F.coalesce(F.col("member_id").cast("string"), F.lit("null")),
+        F.coalesce(F.col("phone"), F.lit("null")),
+    ).alias("line")
 
 
 def export_audience(audience: DataFrame, path: str) -> None:
@@ -99,7 +104,7 @@ def export_audience(audience: DataFrame, path: str) -> None:
     part files follow one another in key order and no single task holds the
     whole audience.
     """
-    lines = audience_lines(audience).orderBy("member_id").select("line")
+    lines = audience.select("member_id", audience_line()).orderBy("member_id").select("line")
     (
         lines.write.mode("overwrite")
         .option("lineSep", "\r\n")
@@ -108,6 +113,26 @@ def export_audience(audience: DataFrame, path: str) -> None:
     )
 
 
+def export_campaigns(members: DataFrame, campaigns: list[str], path: str) -> None:
+    """Write ``(campaign, member_id, phone)`` rows as one text file per campaign.
+
+    Lines are as in ``export_audience``, in ascending member_id. Each campaign
+    has the folder ``path/campaign=<name>``, which holds an empty file if nobody
+    was selected. All files come from one pass over ``members``.
+    """
+    if not campaigns:
+        return
+    sizes = Observation()
+    counts = [F.count_if(F.col("campaign") == name).alias(f"n{i}") for i, name in enumerate(campaigns)]
+    lines = members.select("campaign", "member_id", audience_line()).orderBy("campaign", "member_id")
+    text = {"lineSep": "\r\n", "encoding": "UTF-8"}
+    lines.observe(sizes, *counts).select("campaign", "line").write.partitionBy("campaign").options(**text).text(path)
+    nobody = members.sparkSession.createDataFrame([], "line string")
+    for i, name in enumerate(campaigns):
+        if not sizes.get[f"n{i}"]:
+            nobody.write.text(f"{path}/campaign={name}")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read back an exported text file, one row per CR LF line."""
     return spark.read.option("lineSep", "\r\n").text(path)

@@ -12,8 +12,6 @@ that has arrived, then stop. Run them on a schedule, or pass
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +27,6 @@ from crema.sources.tables import SCHEMAS, load_tables, read_table
 from crema.streaming.sources import read_stream
 
 
-def stream_folder(spark: SparkSession, job: str, source: str, out: str | None, request: str = "") -> str:
-    """Output folder of a streaming job; by default one per job, source folder and
-    request, so a checkpoint is never resumed against another of them."""
-    if out:
-        return out.rstrip("/")
-    tag = hashlib.sha1(f"{source.rstrip('/')}{request}".encode()).hexdigest()[:10]
-    return job_folder(spark, f"{job}-{tag}")
-
-
 def _run(writer, available_now: bool = True):
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -87,7 +76,7 @@ def stream_event_dedup(
     Every batch has a folder of its own, which a replay overwrites with the
     same events.
     """
-    folder = stream_folder(spark, "event_dedup", source, out)
+    folder = job_folder(spark, "event_dedup", source, out)
     events = read_stream(spark, source, "app_events", max_files_per_trigger=max_files_per_trigger)
     path = f"{folder}/events"
 
@@ -126,7 +115,7 @@ def stream_daily_counts(
     still counts). The state holds one row per day. Each batch rewrites the
     small day table from the complete result, which makes replays harmless.
     """
-    folder = stream_folder(spark, "daily_counts", source, out)
+    folder = job_folder(spark, "daily_counts", source, out)
     zero = F.lit(0).cast("bigint")
     members = (
         read_stream(spark, source, "members", max_files_per_trigger=max_files_per_trigger)
@@ -213,7 +202,7 @@ def stream_event_funnel(
     funnel rows. OR is idempotent, so a replayed batch changes nothing, and a
     late event simply updates its day.
     """
-    folder = stream_folder(spark, "event_funnel", source, out)
+    folder = job_folder(spark, "event_funnel", source, out)
     state_path, result_path = f"{folder}/state", f"{folder}/funnel"
     events = read_stream(spark, source, "app_events", max_files_per_trigger=max_files_per_trigger)
 
@@ -278,7 +267,7 @@ def stream_audience_events(
     """
     tags = parse_tags(FOLLOWING_REPEAT_BUYERS if tags is None else tags)
     request = repr(tags)
-    folder = stream_folder(spark, "audience_events", source, out, request)
+    folder = job_folder(spark, "audience_events", source, out, request)
     audience_path, request_path = f"{folder}/audience", f"{folder}/request"
     if not _exists(spark, f"{request_path}/_SUCCESS"):
         spark.createDataFrame([(request,)], "request string").write.mode("overwrite").parquet(request_path)
@@ -387,7 +376,7 @@ def stream_profile_refresh(
     fixed when the output is first created: ``buckets``, or a power of two
     giving about ``MEMBERS_PER_BUCKET`` members per bucket.
     """
-    folder = stream_folder(spark, "profile_refresh", source, out)
+    folder = job_folder(spark, "profile_refresh", source, out)
     buckets = _layout_buckets(spark, folder, source, buckets)
     landing, table = f"{folder}/landing", f"{folder}/profiles"
     coupons = read_table(spark, source, "coupons")

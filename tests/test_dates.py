@@ -137,3 +137,14 @@ def test_letters_never_pass_for_digits(spark):
     texts = ["n/n", "n-n", "n:n", "Y-n-n", "Y-5-3"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(D.normalize_times("t").alias("at")).collect()
     assert [r["at"] for r in rows] == [None] * len(texts)
+
+
+def test_second_sixty_is_no_time(spark):
+    text = "2019-11-30 23:59:60"
+    assert one(spark, D.normalize_times, text) is None
+    assert one(spark, lambda c: D.parse_time(c, "yyyy-MM-dd HH:mm:ss"), text) is None
+    assert one(spark, D.detect_style, text) is None
+    assert one(spark, D.is_date, text) is False
+    assert one(spark, lambda c: D.reformat_time(c, "HH:mm:ss"), text) is None
+    assert one(spark, lambda c: D.shift_time_text(c, "day", 1), text) is None
+    assert one(spark, D.normalize_times, "23:59:59") == T(1970, 1, 1, 23, 59, 59)

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from crema.plans import activity_jobs as BJ
 from crema.plans import audience_jobs as AJ
 from crema.plans import date_jobs as DJ
 from crema.plans import profile_jobs as PJ
@@ -43,6 +44,13 @@ CASES = {
     "member_tag_assignment": (AJ.member_tag_assignment, AJ.MEMBER_TAG_ASSIGNMENT_SQL),
     "tag_coverage": (AJ.tag_coverage, AJ.TAG_COVERAGE_SQL),
     "tag_overlap": (AJ.tag_overlap, AJ.TAG_OVERLAP_SQL),
+    "tag_changes": (AJ.tag_changes, AJ.TAG_CHANGES_SQL),
+    "campaign_exports": (AJ.campaign_exports, AJ.CAMPAIGN_EXPORTS_SQL),
+    "audience_overlap": (AJ.audience_overlap, AJ.AUDIENCE_OVERLAP_SQL),
+    "delivery_order_times": (BJ.delivery_order_times, BJ.DELIVERY_ORDER_TIMES_SQL),
+    "app_visits": (BJ.app_visits, BJ.APP_VISITS_SQL),
+    "coupon_conversion": (BJ.coupon_conversion, BJ.COUPON_CONVERSION_SQL),
+    "signup_cohort_retention": (BJ.signup_cohort_retention, BJ.SIGNUP_COHORT_RETENTION_SQL),
     "sex_distribution": (RJ.sex_distribution, RJ.SEX_DISTRIBUTION_SQL),
     "channel_distribution": (RJ.channel_distribution, RJ.CHANNEL_DISTRIBUTION_SQL),
     "subscription_counts": (RJ.subscription_counts, RJ.SUBSCRIPTION_COUNTS_SQL),

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from crema.plans import activity_jobs as BJ
 from crema.plans import audience_jobs as AJ
 from crema.plans import date_jobs as DJ
 from crema.plans import profile_jobs as PJ
@@ -103,6 +104,11 @@ def eager_skew_handling(spark):
         (RJ.commodity_group_sales, RJ.COMMODITY_GROUP_SALES_SQL),
         (RJ.funnel_by_channel, RJ.FUNNEL_BY_CHANNEL_SQL),
         (DJ.days_between, DJ.DAYS_BETWEEN_SQL),
+        (AJ.tag_changes, AJ.TAG_CHANGES_SQL),
+        (BJ.delivery_order_times, BJ.DELIVERY_ORDER_TIMES_SQL),
+        (BJ.app_visits, BJ.APP_VISITS_SQL),
+        (BJ.coupon_conversion, BJ.COUPON_CONVERSION_SQL),
+        (BJ.signup_cohort_retention, BJ.SIGNUP_COHORT_RETENTION_SQL),
     ],
 )
 def test_hot_member_changes_nothing(spark, skewed, eager_skew_handling, job, sql):
