@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from crema.operators import deliveries as D
+from crema.operators import recommendations as G
 from crema.operators import retention as R
 from crema.operators import visits as V
 from crema.operators.schemas import DEFAULT_AS_OF
@@ -37,6 +38,12 @@ def signup_cohort_retention(spark: SparkSession, source: str, as_of=DEFAULT_AS_O
     return R.signup_cohort_retention(t.members, t.member_orders, as_of)
 
 
+def commodity_recommendations(spark: SparkSession, source: str) -> DataFrame:
+    """The three goods each buying member lacks and most likely buys next."""
+    t = load_tables(spark, source)
+    return G.commodity_recommendations(t.member_orders, t.order_items)
+
+
 # ------------------------------------------------------------------ reference SQL
 
 DELIVERY_ORDER_TIMES_SQL = """

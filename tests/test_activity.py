@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from conftest import frame, money, ts
 from crema.operators.deliveries import delivery_order_times
+from crema.operators.recommendations import commodity_recommendations
 from crema.operators.retention import coupon_conversion, signup_cohort_retention
 from crema.operators.visits import app_visits
+from crema.sources.tables import load_tables
 
 
 def events(spark, rows):
@@ -100,3 +104,38 @@ def test_cohorts_have_every_month(spark):
                                             order(4, 9, "2019-09-05 00:00:00"), order(5, 3, "2019-12-01 00:00:00")])
     got = sorted((str(r.cohort), r.month_no, r.members, r.active) for r in signup_cohort_retention(members, orders).collect())
     assert got == [("2019-09-01", 0, 2, 0), ("2019-09-01", 1, 2, 0), ("2019-09-01", 2, 2, 1), ("2019-11-01", 0, 1, 0)]
+
+
+def bought(spark, baskets: dict):
+    """Made-up orders, one per member, with the given goods."""
+    orders = frame(spark, "member_orders", [dict(order_id=m, member_id=m, create_time=ts("2019-11-01 10:00:00")) for m in baskets])
+    return orders, frame(spark, "order_items", [dict(order_id=m, commodity_id=c) for m, goods in baskets.items() for c in goods])
+
+
+def test_recommended_goods_go_with_those_bought(spark):
+    pairs = {m: [1, 5] for m in range(1, 9)} | {m: [2, 10] for m in range(11, 21)}
+    everything = list(range(1, 20))
+    baskets = pairs | {50: [1], 51: [2, 2, 24, None], 52: [], 53: everything[:-2], 54: everything}
+    rows = commodity_recommendations(*bought(spark, baskets)).collect()
+    got = {m: [r.commodity_id for r in sorted(rows, key=lambda r: r["rank"]) if r.member_id == m] for m in baskets}
+    assert got[50][0] == 5 and got[51][0] == 10
+    assert got[52] == [2, 10, 1]  # nothing known: the goods most members have
+    assert got[53] == [18, 19] and got[54] == []
+    assert all(len(got[m]) == 3 and not set(got[m]) & set(baskets[m]) for m in (*pairs, 50, 51, 52))
+
+
+def test_recommendations_foresee_later_purchases(spark, sf001):
+    """Held-out orders: no worse than always naming the most bought goods that a member lacks."""
+    t = load_tables(spark, sf001)
+    early = F.col("create_time") < ts("2019-11-01 00:00:00")
+    goods = lambda orders: orders.join(t.order_items, "order_id").where("commodity_id between 1 and 19").select("member_id", "commodity_id").distinct()
+    had = goods(t.member_orders.where(early)).toPandas()
+    later = set(map(tuple, goods(t.member_orders.where(~early)).toPandas().to_numpy().tolist())) - set(map(tuple, had.to_numpy().tolist()))
+    returning = {m for m, _ in later}
+    named = commodity_recommendations(t.member_orders.where(early), t.order_items).toPandas()
+    named = named[named.member_id.isin(returning)]
+    hits = sum(pair in later for pair in zip(named.member_id, named.commodity_id)) / len(named)
+    popular = had.commodity_id.value_counts().index.tolist()
+    owned = had.groupby("member_id").commodity_id.agg(set).to_dict()
+    plain = [(m, c) for m in named.member_id.unique() for c in [c for c in popular if c not in owned.get(m, ())][:3]]
+    assert hits >= 0.95 * sum(pair in later for pair in plain) / len(plain) > 0.2
