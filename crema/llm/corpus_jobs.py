@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crema.llm.byte_pairs import decode_ids, encode_texts
 from crema.llm.chat import chat_examples, read_back
 from crema.llm.decontaminate import find_benchmark_passages
 from crema.llm.exact_dedup import resolve_copies
@@ -66,6 +67,16 @@ def tokenized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_documents(spark, path)
 
 
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: digests of its byte-pair ids and of the text decoded from them."""
+    return decode_ids(encode_texts(_table(spark, source_dir, "documents"))).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: how many of its words lie in ten-word passages of benchmark items, and which items."""
     found = find_benchmark_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
