@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crema.llm.byte_pairs import decode_ids, encode_texts
 from crema.llm.chat import chat_examples, read_back
+from crema.llm.conversation_repair import repair_conversations
 from crema.llm.decontaminate import find_benchmark_passages
 from crema.llm.exact_dedup import resolve_copies
 from crema.llm.line_dedup import drop_repeated_lines
@@ -60,6 +61,16 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
+def repaired_conversations(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Per conversation of ``ids``: its faults, the edits that mend it, and a digest of the result."""
+    line = F.transform("repaired", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    return (
+        repair_conversations(turns, ids)
+        .withColumn("repaired_sha256", F.sha2(F.array_join(line, "\n"), 256))
+        .drop("repaired")
+    )
+
+
 def tokenized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: its place in new token files, and a checksum of the ids read back from them."""
     path = f"{output_root(spark)}/crema/token_files/{uuid.uuid4().hex}"
