@@ -17,6 +17,7 @@ from crema.llm.line_dedup import drop_repeated_lines
 from crema.llm.mixing import mix_sources
 from crema.llm.passages import drop_repeated_passages
 from crema.llm.personal_data import KINDS, find_personal_data
+from crema.llm.phrases import collocations
 from crema.llm.quality import fit_quality_rules, quality_scores
 from crema.llm.simhash import near_duplicates
 from crema.llm.token_files import read_documents, write_token_files
@@ -78,6 +79,11 @@ def tokenized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_documents(spark, path)
 
 
+def common_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per language: the phrases that hold together best, with the counts behind their scores."""
+    return collocations(_table(spark, source_dir, "documents"))
+
+
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: digests of its byte-pair ids and of the text decoded from them."""
     return decode_ids(encode_texts(_table(spark, source_dir, "documents"))).select(
