@@ -30,7 +30,7 @@ array_min(transform(sequence(1, words - 1), k -> struct(
         DIV (CAST(starts[k - 1] AS DECIMAL(15, 0)) * CAST(ends[words - k - 1] AS DECIMAL(15, 0))) AS score,
     k, starts[k - 1] AS l, ends[words - k - 1] AS r)))
 """
-BLOCK_BYTES = 32 << 20  # text of one language numbered together
+BLOCK_BYTES = 8 << 20  # text of one language numbered together
 TILE = 1024  # ids along each side of a tile
 NEAR_TILES = 4  # tiles along each side that may be dense
 DENSE = 8  # a tile is dense with one pair or more for this many of its cells
