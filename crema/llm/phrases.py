@@ -130,35 +130,41 @@ def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 yield pa.record_batch([pa.repeat(pa.scalar(number, pa.int64()), len(part[0])), *part], ["block", "left", "right", "n"])
 
 
-def _name_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks with the corpus-wide ids of their frequent words; rarer words become breaks."""
-    for batch in batches:
-        for number, ids, known in zip(batch["block"], batch["ids"], batch["known"]):
-            ids, (at, names) = ids.values.to_numpy(), map(pa.Array.to_numpy, known.values.flatten())
-            names_of = np.full(max(int(ids.max(initial=0)), int(at.max(initial=0))) + 2, -1)
-            names_of[at] = names
-            yield _block(number, names_of[ids])
+def _name_words(blocks: pa.Table, names: pa.Table) -> pa.Table:
+    """A block with the corpus-wide ids of its frequent words; rarer words become breaks."""
+    at, name = (names[column].to_numpy() for column in ("at", "id"))
+    return _each_block(blocks, lambda ids: _words_named(ids, at, name))
 
 
-def _name_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of phrases one word longer: each pair of overlapping neighbours under its own id."""
-    for batch in batches:
-        for number, ids, known in zip(batch["block"], batch["ids"], batch["known"]):
-            ids, (left, right, names) = ids.values.to_numpy(), map(pa.Array.to_numpy, known.values.flatten())
-            width = max(int(ids.max(initial=0)), int(right.max(initial=0))) + 1
-            pairs = _packed(left, right, width)
-            order = np.argsort(pairs)
-            pairs, names = pairs[order], names[order]
-            both = _neighbours(ids)
-            wanted = _packed(ids[:-1][both], ids[1:][both], width)
-            at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
-            longer = np.full(len(both), -1)
-            longer[both] = np.where(pairs[at] == wanted, names[at], -1)
-            yield _block(number, longer)
+def _words_named(ids: np.ndarray, at: np.ndarray, name: np.ndarray) -> np.ndarray:
+    names = np.full(max(int(ids.max(initial=0)), int(at.max(initial=0))) + 2, -1)
+    names[at] = name
+    return names[ids]
+
+
+def _name_pairs(blocks: pa.Table, names: pa.Table) -> pa.Table:
+    """A block of phrases one word longer: each pair of overlapping neighbours under its own id."""
+    left, right, name = (names[column].to_numpy() for column in ("left", "right", "id"))
+    return _each_block(blocks, lambda ids: _pairs_named(ids, left, right, name))
+
+
+def _pairs_named(ids: np.ndarray, left: np.ndarray, right: np.ndarray, name: np.ndarray) -> np.ndarray:
+    both = _neighbours(ids)
+    longer = np.full(len(both), -1)
+    if len(name):
+        width = max(int(ids.max(initial=0)), int(right.max())) + 1
+        pairs = _packed(left, right, width)
+        order = np.argsort(pairs)
+        pairs, name = pairs[order], name[order]
+        wanted = _packed(ids[:-1][both], ids[1:][both], width)
+        at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
+        longer[both] = np.where(pairs[at] == wanted, name[at], -1)
+    return longer
 
 
-def _block(number: pa.Scalar, ids: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([number.as_py()], pa.int64()), pa.array([_squeezed(ids)], pa.list_(pa.int64()))], ["block", "ids"])
+def _each_block(blocks: pa.Table, change) -> pa.Table:
+    ids = [_squeezed(change(row.values.to_numpy())) for row in blocks["ids"]]
+    return pa.table({"block": blocks["block"], "ids": pa.array(ids, pa.list_(pa.int64()))})
 
 
 def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -173,10 +179,10 @@ def _ranked(rows: DataFrame, *key: str) -> DataFrame:
     return running_total(chunked, "one", "level", list(key), "one", "id").drop("one", "level")
 
 
-def _renamed(blocks: DataFrame, names: DataFrame, columns: list[str], rename) -> DataFrame:
-    """``blocks`` after ``rename``, which gets each block's own part of ``names``. Blocks without any are done."""
-    known = names.groupBy("block").agg(F.collect_list(F.struct(*columns)).alias("known"))
-    return blocks.select("block", "ids").join(known, "block").mapInArrow(rename, "block long, ids array<long>")
+def _renamed(blocks: DataFrame, names: DataFrame, rename) -> DataFrame:
+    """``blocks`` after ``rename``, which gets each block with its own part of ``names``."""
+    mine = blocks.select("block", "ids").groupBy("block")
+    return mine.cogroup(names.withColumnRenamed("block", "of_block").groupBy("of_block")).applyInArrow(rename, "block long, ids array<long>")
 
 
 def frequent_phrases(
@@ -213,8 +219,8 @@ def frequent_phrases(
     found = _written(_ranked(_written(counted, folder, "counts-1"), "lang", "phrase"), folder, "phrases-1").select(
         "id", "lang", "phrase", F.col("phrase").alias("last"), "n", F.array("n").alias("starts"), F.array("n").alias("ends")
     )
-    names = listed.drop("n").join(found.select("lang", "phrase", "id"), ["lang", "phrase"])
-    blocks = _renamed(blocks, names, ["at", "id"], _name_words)
+    names = listed.join(found.select("lang", "phrase", "id"), ["lang", "phrase"]).select("block", "at", "id")
+    blocks = _renamed(blocks, names, _name_words)
     levels = [found]
     for words in range(2, max_words + 1):
         blocks = _written(blocks, folder, f"blocks-{words}")
@@ -241,8 +247,10 @@ def frequent_phrases(
         holding = ranked.select(F.explode(F.array("left", "right")).alias("id"), F.col("n").alias("longer"))
         levels[-1] = levels[-1].join(holding.groupBy("id").agg(F.max("longer").alias("inside")), "id", "left")
         levels.append(found)
+        if words == max_words:
+            break
         names = pairs.drop("n").join(ranked.drop("n"), ["left", "right"])
-        blocks = _renamed(blocks, names, ["left", "right", "id"], _name_pairs)
+        blocks = _renamed(blocks, names, _name_pairs)
     phrases = levels[0]
     for level in levels[1:]:
         phrases = phrases.unionByName(level, allowMissingColumns=True)
