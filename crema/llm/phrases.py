@@ -31,6 +31,8 @@ array_min(transform(sequence(1, words - 1), k -> struct(
     k, starts[k - 1] AS l, ends[words - k - 1] AS r)))
 """
 BLOCK_BYTES = 8 << 20  # text of one language numbered together
+STORED = pa.struct([("size", pa.int32()), ("bytes", pa.binary())])
+STORED_SQL = "struct<size: int, bytes: binary>"
 TILE = 1024  # ids along each side of a tile
 NEAR_TILES = 4  # tiles along each side that may be dense
 DENSE = 8  # a tile is dense with one pair or more for this many of its cells
@@ -49,6 +51,16 @@ def _squeezed(ids: np.ndarray) -> np.ndarray:
     return ids[~(gap & np.concatenate([[True], gap[:-1]]))]
 
 
+def _stored(ids: np.ndarray) -> pa.StructArray:
+    """Ids as bytes, four or eight each: Spark moves these much faster than an array of numbers."""
+    ids = ids.astype("<i4" if ids.max(initial=0) < 1 << 31 else "<i8")
+    return pa.StructArray.from_arrays([pa.array([ids.itemsize], pa.int32()), pa.array([ids.tobytes()], pa.binary())], ["size", "bytes"])
+
+
+def _restored(ids: pa.StructScalar) -> np.ndarray:
+    return np.frombuffer(ids["bytes"].as_buffer(), f"<i{ids['size'].as_py()}").astype(np.int64)
+
+
 def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of text as word numbers of their own, with each block's words and their counts."""
     waiting, sizes = defaultdict(list), defaultdict(int)
@@ -70,7 +82,7 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             "lang": pa.array([lang], pa.string()),
             "words": pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names.cast(pa.binary()).cast(pa.string())),
             "counts": pa.array([counts]),
-            "ids": pa.array([_squeezed(ids.astype(np.int64))]),
+            "ids": _stored(_squeezed(ids)),
         }
         return pa.record_batch(list(columns.values()), list(columns))
 
@@ -122,7 +134,7 @@ def _neighbours(ids: np.ndarray) -> np.ndarray:
 def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number, row in zip(batch["block"].to_pylist(), batch["ids"]):
-            ids = row.values.to_numpy()
+            ids = _restored(row)
             both = _neighbours(ids)
             left, right, counts = count_pairs(ids[:-1][both], ids[1:][both])
             for at in range(0, len(left), 1 << 18):
@@ -163,8 +175,7 @@ def _pairs_named(ids: np.ndarray, left: np.ndarray, right: np.ndarray, name: np.
 
 
 def _each_block(blocks: pa.Table, change) -> pa.Table:
-    ids = [_squeezed(change(row.values.to_numpy())) for row in blocks["ids"]]
-    return pa.table({"block": blocks["block"], "ids": pa.array(ids, pa.list_(pa.int64()))})
+    return pa.table({"block": blocks["block"], "ids": pa.chunked_array([_stored(_squeezed(change(_restored(ids)))) for ids in blocks["ids"]], STORED)})
 
 
 def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -182,7 +193,7 @@ def _ranked(rows: DataFrame, *key: str) -> DataFrame:
 def _renamed(blocks: DataFrame, names: DataFrame, rename) -> DataFrame:
     """``blocks`` after ``rename``, which gets each block with its own part of ``names``."""
     mine = blocks.select("block", "ids").groupBy("block")
-    return mine.cogroup(names.withColumnRenamed("block", "of_block").groupBy("of_block")).applyInArrow(rename, "block long, ids array<long>")
+    return mine.cogroup(names.withColumnRenamed("block", "of_block").groupBy("of_block")).applyInArrow(rename, f"block long, ids {STORED_SQL}")
 
 
 def frequent_phrases(
@@ -210,7 +221,7 @@ def frequent_phrases(
         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"),
     )
-    schema = "block long, lang string, words array<string>, counts array<long>, ids array<long>"
+    schema = f"block long, lang string, words array<string>, counts array<long>, ids {STORED_SQL}"
     blocks = _written(texts.mapInArrow(_number_words, schema), folder, "blocks")
     listed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
         "block", "lang", F.col("at").cast("long").alias("at"), F.col("w.words").alias("phrase"), F.col("w.counts").alias("n")
