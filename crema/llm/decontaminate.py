@@ -203,7 +203,8 @@ def find_benchmark_passages(
     the exactly matching items as strings, sorted, once each) and near_items
     (the same for items with near matches only), one row per input row. NULL
     and empty texts have no words and match nothing; repeated rows get the same
-    answer; other columns are ignored. The benchmark is read in blocks of
+    answer; a NULL item id is an empty string; other columns are ignored. The
+    benchmark is read in blocks of
     bounded size, each searched in all documents.
     """
     rows = _identified(docs, id_col, text_col)
@@ -211,7 +212,7 @@ def find_benchmark_passages(
     results = []
     for block in _item_blocks(benchmark, item_col, item_text_col, window):
         items = {number: words for number, (_, words) in block.items()}
-        names = {number: name for number, (name, _) in block.items()}
+        names = {number: name or "" for number, (name, _) in block.items()}
         counts = term_counts(rows, {w for words in items.values() for w in words})
         places = []
         for number, words in items.items():

@@ -165,11 +165,8 @@ def mixed_documents(docs: DataFrame, *, id_col: str = "doc_id", **mix) -> DataFr
     taken = mix_sources(docs, id_col=id_col, **mix).where("size > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(
         F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")
     )
-    return (
-        docs.join(taken.where("times > 0"), docs[id_col].eqNullSafe(taken.taken_id))
-        .withColumn("times", F.explode(F.sequence(F.lit(1), "times")))
-        .select(*(docs[name] for name in docs.columns))
-    )
+    copies = taken.where("times > 0").select("taken_id", F.explode(F.sequence(F.lit(1), "times")))
+    return docs.join(copies, docs[id_col].eqNullSafe(copies.taken_id)).select(*(docs[name] for name in docs.columns))
 
 
 def _overlap(begin: Column, end: Column, block_begin: Column, block_words: int, stop: Column) -> Column:

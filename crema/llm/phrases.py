@@ -30,7 +30,7 @@ array_min(transform(sequence(1, words - 1), k -> struct(
         DIV (CAST(starts[k - 1] AS DECIMAL(15, 0)) * CAST(ends[words - k - 1] AS DECIMAL(15, 0))) AS score,
     k, starts[k - 1] AS l, ends[words - k - 1] AS r)))
 """
-BLOCK_BYTES = 8 << 20  # text of one language numbered together
+BLOCK_BYTES = 4 << 20  # text of one language numbered together
 STORED = pa.struct([("size", pa.int32()), ("bytes", pa.binary())])
 STORED_SQL = "struct<size: int, bytes: binary>"
 TILE = 1024  # ids along each side of a tile

@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType
 
 from crema.llm.common import stored
 from crema.llm.components import connected_components
+from crema.operators.common import bounded_broadcast
 
 SHINGLES_AT_ONCE = 1 << 16
 # Low bit of each of the 32 two-bit segments of a fingerprint.
@@ -148,13 +149,24 @@ def one_of_each_group(
     and of those with equal fingerprints any one. Columns stay as they are.
     """
     groups = _grouped(docs, id_col, text_col, shingle_words, max_bits)
-    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "bits", "text_hash")).alias("first"))
-    stays = first.select(F.col("first.doc_id").alias("stays_id"), F.col("first.text_hash").alias("stays_hash"))
+    alike = groups.groupBy("component", "doc_id", "bits", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    first = alike.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "bits", "text_hash", "copies")).alias("first")
+    )
+    stays = stored(
+        first.select(F.col("first.doc_id").alias("stays_id"), F.col("first.text_hash").alias("stays_hash"), "first.copies")
+    )
+    # Ids and hashes decide. Whole rows are only brought together where both are repeated.
     whole = docs.select(
         F.col(id_col).alias("id"), _text_hash(text_col).alias("text_hash"), F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
     )
-    same = whole.id.eqNullSafe(stays.stays_id) & (whole.text_hash == stays.stays_hash)
-    return whole.join(stays, same, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")
+
+    def chosen(which: str) -> DataFrame:
+        wanted = bounded_broadcast(stays.where(which))
+        same = whole.id.eqNullSafe(wanted.stays_id) & (whole.text_hash == wanted.stays_hash)
+        return whole.join(wanted, same, "left_semi")
+
+    return chosen("copies = 1").unionByName(chosen("copies > 1").dropDuplicates(["id", "text_hash"])).select("row.*")
 
 
 def _text_hash(text_col: str) -> Column:

@@ -84,6 +84,15 @@ def test_fingerprints_and_groups(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(reachable(prints).values()))
 
 
+def test_of_repeated_rows_one_stays(spark):
+    rows = [(1, PROSE, 5), (1, PROSE, 5), (2, PROSE, 6), (None, "other words in here", 7), (None, "other words in here", 8), (4, None, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copies int")
+    kept = one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect() if r.text) == [(0, "other words in here"), (1, PROSE)]
+    assert kept.count() == 3
+
+
 def reachable(prints: dict[int, int]) -> dict[int, int]:
     least = {i: i for i in prints}
     while True:
@@ -185,6 +194,19 @@ def test_a_changed_word_does_not_hide_a_benchmark_item(spark):
     assert [r.doc_id for r in without_benchmark_passages(docs, benchmark).collect()] == [4]
 
 
+def test_an_item_without_id_is_found(spark):
+    docs = spark.createDataFrame([(1, PROSE)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, PROSE), ("q", PROSE)], "item_id string, text string")
+    assert find_benchmark_passages(docs, benchmark).first()["items"] == ["", "q"]
+
+
+def test_columns_of_any_name_stay_in_the_mix(spark):
+    rows = [(i, "one two three four", "a", i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, times int")
+    mixed = mixed_documents(docs).collect()
+    assert len(mixed) >= 40 and all(r.times == r.doc_id for r in mixed)
+
+
 def test_the_mix_comes_to_its_targets(docs):
     rows = mix_sources(docs, block_words=4).collect()
     size = {i: len(re.findall("[^\x20\x09-\x0d]+", t or "")) for i, t in TEXTS.items()}
