@@ -649,16 +649,19 @@ def audience_event_activity(
     return counts.join(ids, "member_id", "left_semi")
 
 
-def coupon_expiry_tag_members(members: DataFrame, grants: DataFrame, as_of) -> DataFrame:
+def coupon_expiry_tag_members(
+    members: DataFrame, grants: DataFrame, as_of=DEFAULT_AS_OF, rules: Rules = RULES
+) -> DataFrame:
     """Members with phone for each coupon-expiry tag: a coupon ended n days before ``as_of``.
 
     Tags are those the picker offers: one to seven days for the free coupon,
     and every other day for the rest. One row per tag and member.
     """
-    days = F.datediff(F.lit(as_of), F.to_date("create_time")) - 8
-    free = F.col("coupon_id") == 1
+    as_of, life = as_date(as_of), rules.coupon_life_days
+    days = F.datediff(F.lit(as_of), F.to_date("create_time")) - life
+    free = F.col("coupon_id") == rules.free_coupon_id
     held = (
-        grants.where((F.col("create_time") >= day_start(as_of, -15)) & (F.col("create_time") < day_start(as_of, -8)))
+        grants.where((F.col("create_time") >= day_start(as_of, -life - 7)) & (F.col("create_time") < day_start(as_of, -life)))
         .where(free | (days % 2 == 1))
         .where("coupon_id is not null")
         .select(

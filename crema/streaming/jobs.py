@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crema.functions.tags import parse_tags
 from crema.plans.audience_jobs import FOLLOWER_REPEAT_BUYERS_SQL, FOLLOWING_REPEAT_BUYERS
@@ -62,6 +63,12 @@ def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
 # ---------------------------------------------------------------- event dedup
 
 
+# Stored events with their folders' columns. Declared, as the first batches may hold no rows.
+STORED_EVENTS = T.StructType(
+    [*SCHEMAS["app_events"].fields, T.StructField("batch", T.LongType()), T.StructField("arrival_day", T.DateType())]
+)
+
+
 def stream_event_dedup(
     spark: SparkSession,
     source: str,
@@ -85,7 +92,7 @@ def stream_event_dedup(
         new = batch.dropDuplicates(["event_id"]).withColumn("arrival_day", day)
         if _exists(spark, path):
             days = [r[0] for r in new.select("arrival_day").distinct().collect()]
-            stored = spark.read.parquet(path).where(F.col("arrival_day").isin(days) & (F.col("batch") != batch_id))
+            stored = spark.read.schema(STORED_EVENTS).parquet(path).where(F.col("arrival_day").isin(days) & (F.col("batch") != batch_id))
             known = stored.select(F.col("event_id").alias("known_id"))
             new = new.join(known, F.col("event_id").eqNullSafe(F.col("known_id")), "left_anti")
         new.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{path}/batch={batch_id}")
@@ -96,7 +103,7 @@ def stream_event_dedup(
     )
     if not _exists(spark, path):
         return spark.createDataFrame([], SCHEMAS["app_events"])
-    return spark.read.parquet(path).select(*SCHEMAS["app_events"].fieldNames())
+    return spark.read.schema(STORED_EVENTS).parquet(path).select(*SCHEMAS["app_events"].fieldNames())
 
 
 # ---------------------------------------------------------------- daily counts
@@ -316,6 +323,10 @@ MEMBERS_PER_BUCKET = 250_000
 MAX_BUCKETS = 4096
 
 
+# Which member each landed order belongs to.
+ORDER_INDEX = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("member_id", T.LongType())])
+
+
 def _bucket(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
@@ -389,14 +400,13 @@ def stream_profile_refresh(
         unioned = unioned.unionByName(s)
 
     def landed(name: str, wanted: list[int], cols: list[str] | None = None) -> DataFrame:
-        cols = cols or [f.name for f in SCHEMAS[name].fields]
+        schema = SCHEMAS.get(name, ORDER_INDEX)
         path = f"{landing}/{name}"
         if not wanted or not _exists(spark, path):
-            schema = SCHEMAS.get(name)
-            if schema is None:
-                return spark.createDataFrame([], "order_id bigint, member_id bigint").select(*cols)
-            return spark.createDataFrame([], schema).select(*cols)
-        return spark.read.parquet(path).where(F.col("bucket").isin(wanted)).select(*cols)
+            return spark.createDataFrame([], schema).select(*(cols or schema.names))
+        # A table may have landed no rows yet, so its schema cannot come from its files.
+        stored = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+        return spark.read.schema(stored).parquet(path).where(F.col("bucket").isin(wanted)).select(*(cols or schema.names))
 
     def bucket_list(df: DataFrame, key: str) -> list[int]:
         return [r[0] for r in df.select(_bucket(key, buckets)).distinct().collect()]

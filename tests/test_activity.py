@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import frame, money, ts
 from crema.operators.deliveries import delivery_order_times
 from crema.operators.recommendations import commodity_recommendations
+from crema.operators.reports import coupon_expiry_tag_members
 from crema.operators.retention import coupon_conversion, signup_cohort_retention
 from crema.operators.visits import app_visits
 from crema.sources.tables import load_tables
@@ -95,6 +96,12 @@ def test_order_follows_each_coupon_once(spark):
     assert got == {2: ("c2", 2, 1, 3, money("20.00")), 99: (None, 1, 1, 2, money("20.00"))}
 
 
+def test_expiry_tags_take_the_day_as_text(spark):
+    members = frame(spark, "members", [dict(id=1, phone="1")])
+    grants = frame(spark, "coupon_grants", [dict(member_id=1, coupon_id=c, create_time=ts("2019-11-20 10:00:00")) for c in (1, 2)])
+    assert [tuple(r) for r in coupon_expiry_tag_members(members, grants, "2019-11-30").collect()] == [("free_coupon_expired", "2", 1, "1")]
+
+
 def test_cohorts_have_every_month(spark):
     member = lambda i, at: dict(id=i, create_time=ts(at))
     members = frame(spark, "members", [member(1, "2019-09-30 23:59:59"), member(2, "2019-09-01 00:00:00"), member(3, "2019-11-30 23:00:00"),

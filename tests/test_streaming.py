@@ -119,3 +119,17 @@ def test_an_audience_stream_keeps_to_its_tags(spark, sf001, workdir):
     follow("1")
     with pytest.raises(ValueError):
         follow("2")
+
+
+@pytest.mark.parametrize("job, sql, late", [(SJ.stream_profile_refresh, PROFILE_BUILD_SQL, "feedback"),
+                                            (SJ.stream_event_dedup, SJ.STREAM_EVENT_DEDUP_SQL, "app_events")])
+def test_a_table_may_start_without_rows(spark, sf001, workdir, job, sql, late):
+    source, out = f"{workdir}/source", f"{workdir}/out"
+    split_source(sf001, source, range(PIECES))
+    table = pq.read_table(f"{sf001}/{late}.parquet")
+    for path in glob.glob(f"{source}/{late}/*"):
+        os.remove(path)
+    pq.write_table(table.slice(0, 0), f"{source}/{late}/part-000.parquet")
+    assert_same(job(spark, source, out=out), sql, source)
+    pq.write_table(table, f"{source}/{late}/part-001.parquet")
+    assert_same(job(spark, source, out=out), sql, source)
