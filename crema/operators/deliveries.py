@@ -73,3 +73,46 @@ def delivery_order_times(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
         "order.ordered_at",
         seconds_between(F.col("order.ordered_at"), F.col("arrive_time")).alias("wait_seconds"),
     )
+
+
+def deliveries_under_way(deliveries: DataFrame) -> DataFrame:
+    """Per clock hour: deliveries picked up, the most under way at one moment, and how many were under way on average.
+
+    A delivery is under way from its pick-up up to, but not at, its arrival.
+    Repeated rows are one delivery; those without a positive duration are left out.
+    Hours without any have no row.
+
+    Each delivery is cut at full hours. Starts and ends are then added up per
+    moment before they are put in order, hour by hour.
+    """
+    hour_of = lambda at: F.date_trunc("hour", F.col(at)).cast("timestamp_ntz")
+    second_of_hour = lambda at: F.minute(at) * 60 + F.date_part(F.lit("SECOND"), F.col(at))
+    parts = (
+        deliveries.where(F.col("arrive_time") > F.col("pick_time"))
+        .select("member_id", "pick_time", "arrive_time")
+        .distinct()
+        .withColumn("hour", F.explode(F.sequence(hour_of("pick_time"), hour_of("arrive_time"), F.expr("INTERVAL 1 HOUR"))))
+        .select(
+            "hour",
+            (F.col("hour") == hour_of("pick_time")).alias("picked"),
+            F.when(F.col("hour") == hour_of("pick_time"), second_of_hour("pick_time")).otherwise(0).alias("begin"),
+            F.when(F.col("hour") == hour_of("arrive_time"), second_of_hour("arrive_time")).otherwise(3600).alias("end"),
+        )
+        .where(F.col("end") > F.col("begin"))
+    )
+    step = lambda at, change, picked: F.struct(F.col(at).alias("at"), F.lit(change).alias("change"), picked.alias("picked"))
+    steps = F.array(step("begin", 1, F.col("picked").cast("int")), step("end", -1, F.lit(0)))
+    in_order = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        parts.select("hour", F.explode(steps).alias("s"))
+        .groupBy("hour", "s.at")
+        .agg(F.sum("s.change").alias("change"), F.sum("s.picked").alias("picked"))
+        .withColumn("under_way", F.sum("change").over(in_order))
+        .groupBy("hour")
+        .agg(
+            F.sum("picked").alias("picked"),
+            F.max("under_way").alias("peak"),
+            # Every start takes its second off the sum and every end adds its own.
+            (-F.sum(F.col("change") * F.col("at")).cast("double") / 3600).alias("average"),
+        )
+    )

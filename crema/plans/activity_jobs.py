@@ -21,6 +21,11 @@ def delivery_order_times(spark: SparkSession, source: str) -> DataFrame:
     return D.delivery_order_times(t.deliveries, t.member_orders)
 
 
+def deliveries_under_way(spark: SparkSession, source: str) -> DataFrame:
+    """Per hour: the most deliveries under way at one moment, to plan couriers."""
+    return D.deliveries_under_way(load_tables(spark, source).deliveries)
+
+
 def app_visits(spark: SparkSession, source: str, gap: dt.timedelta = V.VISIT_GAP) -> DataFrame:
     """The app event log as visits, each with the funnel stage it reached."""
     return V.app_visits(load_tables(spark, source).app_events, gap)
@@ -99,3 +104,17 @@ active AS (SELECT m.cohort, date_diff('month', m.cohort, o.month) AS month_no, c
 SELECT g.cohort, CAST(g.month_no AS INTEGER) AS month_no, g.members, coalesce(a.active, 0) AS active
 FROM grid g LEFT JOIN active a ON a.cohort = g.cohort AND a.month_no = g.month_no
 """
+
+DELIVERIES_UNDER_WAY_SQL = """
+WITH d AS (SELECT DISTINCT member_id, pick_time, arrive_time FROM deliveries WHERE arrive_time > pick_time),
+h AS (SELECT *, unnest(generate_series(date_trunc('hour', pick_time), arrive_time - INTERVAL 1 MICROSECOND,
+                                       INTERVAL 1 HOUR)) AS hour FROM d),
+p AS (SELECT hour, pick_time >= hour AS picked, greatest(pick_time, hour) AS a,
+             least(arrive_time, hour + INTERVAL 1 HOUR) AS b FROM h),
+peaks AS (SELECT hour, max(n) AS peak FROM (SELECT x.hour, x.a, count(*) / count(DISTINCT x.id) AS n
+          FROM (SELECT *, row_number() OVER () AS id FROM p) x JOIN p y ON x.hour = y.hour AND y.a <= x.a AND x.a < y.b
+          GROUP BY x.hour, x.a) GROUP BY hour)
+SELECT p.hour, count(*) FILTER (WHERE picked) AS picked, CAST(any_value(peak) AS BIGINT) AS peak,
+       sum(epoch_us(b) - epoch_us(a)) / 3600e6 AS average
+FROM p JOIN peaks ON p.hour = peaks.hour GROUP BY p.hour
+"""

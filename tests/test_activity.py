@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import frame, money, ts
-from crema.operators.deliveries import delivery_order_times
+from crema.operators.deliveries import deliveries_under_way, delivery_order_times
 from crema.operators.recommendations import commodity_recommendations
 from crema.operators.reports import coupon_expiry_tag_members
 from crema.operators.retention import coupon_conversion, signup_cohort_retention
@@ -79,6 +79,14 @@ def test_delivery_takes_latest_order_before_pick_up(spark):
     }
 
 
+def test_deliveries_under_way_per_hour(spark):
+    times = [("09:30:00", "10:30:00"), ("10:00:00", "10:15:00"), ("10:15:00", "10:30:00"), ("10:15:00", "10:30:00"),
+             ("11:00:00", "12:00:00"), ("13:00:00", "13:00:00"), ("14:00:00", None)]
+    rows = [dict(member_id=1, pick_time=ts(f"2019-11-01 {a}"), arrive_time=ts(b and f"2019-11-01 {b}")) for a, b in times]
+    got = sorted((str(r.hour)[11:13], r.picked, r.peak, r.average) for r in deliveries_under_way(frame(spark, "deliveries", rows)).collect())
+    assert got == [("09", 1, 1, 0.5), ("10", 2, 2, 1.0), ("11", 1, 1, 1.0)]
+
+
 def test_order_follows_each_coupon_once(spark):
     grant = lambda member, coupon, at: dict(member_id=member, coupon_id=coupon, coupon_channel=2, create_time=ts(at))
     grants = frame(spark, "coupon_grants", [

@@ -48,6 +48,7 @@ CASES = {
     "campaign_exports": (AJ.campaign_exports, AJ.CAMPAIGN_EXPORTS_SQL),
     "audience_overlap": (AJ.audience_overlap, AJ.AUDIENCE_OVERLAP_SQL),
     "delivery_order_times": (BJ.delivery_order_times, BJ.DELIVERY_ORDER_TIMES_SQL),
+    "deliveries_under_way": (BJ.deliveries_under_way, BJ.DELIVERIES_UNDER_WAY_SQL),
     "app_visits": (BJ.app_visits, BJ.APP_VISITS_SQL),
     "coupon_conversion": (BJ.coupon_conversion, BJ.COUPON_CONVERSION_SQL),
     "signup_cohort_retention": (BJ.signup_cohort_retention, BJ.SIGNUP_COHORT_RETENTION_SQL),
