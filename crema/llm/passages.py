@@ -9,23 +9,25 @@ that can repeat there, and each such bucket gets a small suffix array.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crema.llm.common import stored
-
 ANCHOR_BYTES = 24
 SEED = 42  # of Spark's xxhash64, so that digests agree
 # An anchor with more different pieces than this is compared stretch by stretch.
 CROWDED = 2_000
-# Bytes of pieces that share a suffix array, and rows of an Arrow batch.
-ARRAY_BYTES, BATCH_ROWS = 1 << 20, 1 << 16
-VARIED = -1
+# Bytes of texts worked on together, and of pieces that share a suffix array.
+BLOCK_BYTES, ARRAY_BYTES = 8 << 20, 1 << 20
+# What is known of an anchor: no other document has it; all have the same piece
+# around it; the pieces differ; or too many differ.
+ALONE, SAME, VARIED, SPLIT = range(4)
+OPEN = -1
+SPAN = 1 << 32  # more than the bytes of any text
 
 
 def digest(data: bytes) -> int:
@@ -45,14 +47,14 @@ def _gram_hashes(text: bytes) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(29)
 
 
-def cut(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pieces of a text: where each starts, how many stretches start in it, and its anchor's hash.
+def cut(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces of a text: where each starts and ends, its anchor's hash, and the hashes of all short strings.
 
     A piece is the run of stretches that have the same anchor, up to the end of
     the last of them. Every stretch of the text is in exactly one piece.
     """
     if len(text) < min_bytes:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
     hashes = _gram_hashes(text)
     least, at = hashes, np.arange(len(hashes))
     span, width = 1, min_bytes - ANCHOR_BYTES + 1
@@ -63,14 +65,14 @@ def cut(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
         least = np.where(further, least[step:], least[:-step])
         span += step
     starts = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1])
-    return starts, np.diff(np.append(starts, len(at))), hashes[at[starts]].view(np.int64)
+    return starts, np.append(starts[1:], len(at)) + min_bytes - 1, hashes[at[starts]].view(np.int64), hashes
 
 
 def prefix_intervals(common: list[int], before: list[int], least: int) -> Iterator[tuple[int, int, int]]:
     """Scan a suffix array with a stack for maximal repeats: (length, first row, end row).
 
     ``common`` has the length of the prefix that each row shares with the next,
-    ``before`` the byte before each suffix, or VARIED where that is open. An
+    ``before`` the byte before each suffix, or OPEN where that is open. An
     interval whose suffixes all follow the same byte is part of a longer repeat
     and left out.
     """
@@ -79,12 +81,12 @@ def prefix_intervals(common: list[int], before: list[int], least: int) -> Iterat
         start, left = row, before[row]
         while opened and opened[-1][0] > length:
             depth, start, seen = opened.pop()
-            left = left if left == seen else VARIED
-            if left == VARIED:
+            left = left if left == seen else OPEN
+            if left == OPEN:
                 yield depth, start, row + 1
         if length >= least:
             if opened and opened[-1][0] == length:
-                opened[-1][2] = left if left == opened[-1][2] else VARIED
+                opened[-1][2] = left if left == opened[-1][2] else OPEN
             else:
                 opened.append([length, start, left])
 
@@ -109,7 +111,7 @@ def maximal_repeats(texts: list[bytes], least: int) -> tuple[np.ndarray, np.ndar
     differs = suffixes[1:] != suffixes[:-1]
     common = np.where(differs.any(1), differs.argmax(1), width)
     common = np.append(np.minimum(common, np.minimum(rest[1:], rest[:-1])), 0)
-    before = np.where(offset > 0, joined[at - 1].astype(np.int64), VARIED)[order]
+    before = np.where(offset > 0, joined[at - 1].astype(np.int64), OPEN)[order]
     found = np.array(list(prefix_intervals(common.tolist(), before.tolist(), least)), np.int64).reshape(-1, 3)
     sizes = found[:, 2] - found[:, 1]
     repeat = np.repeat(np.arange(len(found)), sizes)
@@ -117,123 +119,267 @@ def maximal_repeats(texts: list[bytes], least: int) -> tuple[np.ndarray, np.ndar
     return repeat, owner[rows], offset[rows], found[repeat, 0]
 
 
-def _pieces(rows: DataFrame, min_bytes: int) -> DataFrame:
-    """One row per piece of every text."""
+def _digests(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_bytes: int) -> np.ndarray:
+    """A digest of the bytes of each piece or stretch, from the hashes of short strings that cover it."""
+    mixed = (ends - starts).astype(np.uint64)
+    for at in range(0, 2 * min_bytes - ANCHOR_BYTES, ANCHOR_BYTES):
+        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed += hashes[np.minimum(starts + at, ends - ANCHOR_BYTES)]
+    return (mixed ^ mixed >> np.uint64(29)).view(np.int64)
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py()
-                starts, stretches, anchors = cut(text, min_bytes)
-                ends = starts + stretches + min_bytes - 1
-                digests = [digest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-                columns = [pa.array(x, pa.int64()) for x in (np.full(len(starts), doc_id), starts, ends - starts, anchors, digests)]
-                whole = pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "anchor", "piece"])
-                yield from (whole.slice(i, BATCH_ROWS) for i in range(0, len(starts), BATCH_ROWS))
 
-    return rows.where("doc_id is not null").mapInArrow(pieces, "doc_id long, start long, length long, anchor long, piece long")
+def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of these lengths laid end to end: the run of each element, and its place in the run."""
+    run = np.repeat(np.arange(len(counts)), counts)
+    return run, np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _piece_texts(rows: DataFrame, examples: DataFrame) -> DataFrame:
-    """The bytes of pieces, each read from one document that holds it."""
+def _pieces(table: pa.Table, min_bytes: int, split: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The pieces of a block's texts: row, start, end, anchor, digest.
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, wanted in zip(batch.column("text"), batch.column("wanted")):
-                text = text.as_py()
-                out = [(w["anchor"], w["piece"], w["first_doc"], text[w["start"] : w["start"] + w["length"]]) for w in wanted.as_py()]
-                out = [w for w in out if digest(w[3]) == w[1]]  # rows of other texts may share the id
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                columns = [pa.array([w[i] for w in out], kind) for i, kind in enumerate(kinds)]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "first_doc", "bytes"])
+    Pieces whose anchor is in ``split`` (sorted) come as their single stretches.
+    """
+    found = []
+    for row, (doc_id, text) in enumerate(zip(table["doc_id"], table["text"])):
+        if not doc_id.is_valid:
+            continue
+        starts, ends, anchors, hashes = cut(text.as_py(), min_bytes)
+        if split is not None and len(split) and len(starts):
+            crowded = split[np.minimum(np.searchsorted(split, anchors), len(split) - 1)] == anchors
+            run, offset = _spread(np.where(crowded, ends - starts - min_bytes + 1, 1))
+            starts, anchors = starts[run] + offset, anchors[run]
+            ends = np.where(crowded[run], starts + min_bytes, ends[run])
+        found.append((np.full(len(starts), row), starts, ends, anchors, _digests(hashes, starts, ends, min_bytes)))
+    empty = (np.empty(0, np.int64),) * 5
+    return tuple(np.concatenate(column) for column in zip(empty, *found))
 
-    wanted = examples.groupBy("first_doc").agg(
-        F.collect_list(F.struct("anchor", "piece", "first_doc", "start", "length")).alias("wanted")
-    )
-    joined = rows.join(wanted, rows.doc_id == wanted.first_doc).select("text", "wanted")
-    return joined.mapInArrow(read, "anchor long, piece long, first_doc long, bytes binary")
-
-
-def _compared(variants: DataFrame, min_bytes: int) -> DataFrame:
-    """The maximal repeats among pieces with the same anchor, one row per occurrence in a piece."""
-
-    def repeats(rows: list[tuple]) -> pa.RecordBatch:
-        anchors, pieces, firsts = (np.array([r[i] for r in rows], np.int64) for i in range(3))
-        texts = [r[3] for r in rows]
-        repeat, owner, offset, length = maximal_repeats(texts, min_bytes)
-        begins = np.flatnonzero(np.diff(repeat, prepend=-1))
-        first = np.minimum.reduceat(firsts[owner], begins) if len(begins) else firsts[:0]
-        names = [digest(texts[owner[i]][offset[i] : offset[i] + length[i]]) for i in begins]
-        columns = [anchors[owner], pieces[owner], offset, length, np.array(names, np.int64)[repeat], first[repeat]]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "piece", "offset", "size", "repeat", "first_doc"])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if size >= ARRAY_BYTES and row[0] != held[-1][0]:
-                    yield repeats(held)
-                    held, size = [], 0
-                held.append(row)
-                size += len(row[3])
-        if held:
-            yield repeats(held)
-
-    together = variants.repartition("anchor").sortWithinPartitions("anchor")
-    return together.select("anchor", "piece", "first_doc", "bytes").mapInArrow(
-        scan, "anchor long, piece long, offset long, size long, repeat long, first_doc long"
-    )
 
+def _places(anchors: np.ndarray, buckets: int) -> np.ndarray:
+    """Where an anchor is looked up: its bucket, then 32 bits of its hash."""
+    hashes = anchors.view(np.uint64)
+    return ((hashes >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)).view(np.int64)
 
-def _compared_by_stretch(variants: DataFrame, min_bytes: int) -> DataFrame:
-    """The same for crowded anchors: repeats of exactly ``min_bytes``, each aggregated where it is read."""
-    stretches = variants.select(
-        "anchor", "piece", "first_doc", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_bytes)).alias("offset")
-    ).select("anchor", "piece", "first_doc", "offset", F.xxhash64(F.substring("bytes", F.col("offset") + 1, F.lit(min_bytes))).alias("repeat"))
-    repeated = stretches.groupBy("repeat").agg(F.min("first_doc").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return stretches.join(repeated, "repeat").select(
-        "anchor", "piece", F.col("offset").cast("long"), F.lit(min_bytes).cast("long").alias("size"), "repeat", F.col("first").alias("first_doc")
-    )
 
+def _begins(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Where runs of equal rows begin."""
+    differs = np.any([np.diff(column) != 0 for column in sorted_columns], axis=0)
+    return np.concatenate([[0], np.flatnonzero(differs) + 1]) if len(sorted_columns[0]) else np.empty(0, np.int64)
 
-def repeated_passages(docs: DataFrame, *, min_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every occurrence of every passage of at least ``min_bytes`` UTF-8 bytes found in several documents.
 
-    Returns repeat (a digest of the passage), first_doc (the smallest id that
-    holds it), doc_id, start and size (in bytes). Passages are maximal within
-    the pieces that texts are cut into, so a longer repeat comes as overlapping
-    passages that cover it. NULL and empty texts have none, nor do rows without
-    an id; other columns are ignored.
+def _per_run(how: np.ufunc, values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """``values`` of each run put together."""
+    return how.reduceat(values, begins) if len(begins) else values[:0]
+
+
+def _ids(table: pa.Table) -> np.ndarray:
+    """The document ids of a block, 0 where NULL."""
+    return table["doc_id"].fill_null(0).to_numpy()
+
+
+def _offers(table: pa.Table, min_bytes: int, buckets: int) -> pa.Table:
+    """The anchors of a block, each once, packed by bucket.
+
+    With each goes the digest of a piece around it, and how many different
+    pieces the block has; this count is doubled, and odd if several documents
+    have the anchor.
+    """
+    row, _, _, anchors, digests = _pieces(table, min_bytes)
+    ids, places = _ids(table)[row], _places(anchors, buckets)
+    order = np.lexsort((digests, places))
+    ids, places, digests = ids[order], places[order], digests[order]
+    begins = _begins(places)
+    kinds = np.diff(np.searchsorted(_begins(places, digests), np.append(begins, len(places))))
+    several = _per_run(np.minimum, ids, begins) < _per_run(np.maximum, ids, begins)
+    counts = (np.minimum(kinds, CROWDED + 1) * 2 + several).astype("<u2")
+    places, digests = places[begins], digests[begins]
+    edges = np.append(_begins(places >> 32), len(places)).astype(int)
+    short = digests.view("<u2").reshape(-1, 4)[:, :3]
+    rows = [
+        (int(places[a] >> 32), places[a:b].astype("<u4").tobytes(), short[a:b].tobytes(), counts[a:b].tobytes())
+        for a, b in zip(edges[:-1], edges[1:])
+    ]
+    bucket, keys, pieces, numbers = zip(*rows) if rows else ((),) * 4
+    block = [table["block"][0].as_py()] * len(rows)
+    return pa.table([pa.array(bucket, pa.int64()), pa.array(block, pa.int64()), *(pa.array(c, pa.binary()) for c in (keys, pieces, numbers))],
+                    ["bucket", "block", "anchors", "pieces", "counts"])
+
+
+def _answers(table: pa.Table) -> pa.Table:
+    """For each block, which of its anchors in this bucket are ALONE, SAME, VARIED or SPLIT."""
+    joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+    anchors, counts = joined("anchors", "<u4"), joined("counts", "<u2").astype(np.int64)
+    short = joined("pieces", "<u2").reshape(-1, 3).astype(np.int64)
+    pieces = short[:, 0] | short[:, 1] << 16 | short[:, 2] << 32
+    order = np.argsort(anchors, kind="stable")
+    begins = _begins(anchors[order].astype(np.int64))
+    sizes = np.diff(np.append(begins, len(order)))
+    kinds, pieces = np.add.reduceat(counts[order] >> 1, begins), pieces[order]
+    shared = (sizes > 1) | (np.add.reduceat(counts[order] & 1, begins) > 0)
+    varied = (np.minimum.reduceat(pieces, begins) != np.maximum.reduceat(pieces, begins)) | (kinds > sizes)
+    state = np.where(shared, np.where(varied, np.where(kinds > CROWDED, SPLIT, VARIED), SAME), ALONE)
+    answer = np.empty(len(order), np.uint8)
+    answer[order] = np.repeat(state, sizes)
+    ends = np.cumsum([len(a) // 4 for a in table["anchors"].to_pylist()])
+    return pa.table([table["block"], table["bucket"], pa.array([a.tobytes() for a in np.split(answer, ends[:-1])], pa.binary())],
+                    ["block", "bucket", "states"])
+
+
+def _shared_pieces(table: pa.Table, answers: pa.Table, min_bytes: int, buckets: int) -> pa.Table:
+    """The different pieces of a block whose anchor other documents have too, with their holders."""
+    names = ["bucket", "block", "anchor", "piece", "length", "first", "last", "holders", "split", "bytes"]
+    row, start, end, anchors, digests = _pieces(table, min_bytes)
+    states = np.frombuffer(b"".join(answers.sort_by("bucket")["states"].to_pylist()), np.uint8)
+    places, where = np.unique(_places(anchors, buckets), return_inverse=True)
+    state = states[where] if len(places) else np.empty(0, np.uint8)
+    split = np.unique(anchors[state == SPLIT])
+    if len(split):
+        known = dict(zip(places.tolist(), states.tolist()))
+        row, start, end, anchors, digests = _pieces(table, min_bytes, split)
+        state = np.array([known[p] for p in _places(anchors, buckets).tolist()], np.uint8)
+    keep = np.flatnonzero(state != ALONE)
+    keep = keep[np.lexsort((digests[keep], anchors[keep]))]
+    row, start, end, anchors, digests, state = (c[keep] for c in (row, start, end, anchors, digests, state))
+    begins = _begins(anchors, digests)
+    ids = _ids(table)[row]
+    first, last, holders = (_per_run(how, c, begins) for how, c in ((np.minimum, ids), (np.maximum, ids), (np.add, _marks(ids))))
+    row, start, end, anchors, digests, state = (c[begins] for c in (row, start, end, anchors, digests, state))
+    key = np.where(state == SPLIT, digests, anchors).view(np.uint64)
+    texts = table["text"].to_pylist()
+    data = [texts[r][a:b] if s == VARIED else None for r, a, b, s in zip(row.tolist(), start.tolist(), end.tolist(), state.tolist())]
+    numbers = [(key >> np.uint64(20)) % np.uint64(buckets), np.full(len(row), table["block"][0].as_py() if len(table) else 0),
+               anchors, digests, end - start, first, last, holders]
+    return pa.table([*(pa.array(c.astype(np.int64)) for c in numbers), pa.array(state == SPLIT), pa.array(data, pa.binary())], names)
+
+
+def _marks(ids: np.ndarray) -> np.ndarray:
+    """A hash of each document id; their sum tells sets of holders apart."""
+    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(SEED)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (mixed ^ mixed >> np.uint64(29)).view(np.int64)
+
+
+def _compared(table: pa.Table, min_bytes: int, everywhere: bool) -> pa.Table:
+    """Tell each block which parts of its pieces other documents hold, and the first that does.
+
+    Equal pieces are one repeat. Different pieces around one anchor get a
+    suffix array. Blocks without a document after the first holder are told
+    nothing, unless ``everywhere``.
+    """
+    table = table.sort_by([("anchor", "ascending"), ("piece", "ascending")])
+    block, anchor, piece, length, first, last, holders = (
+        table[c].to_numpy() for c in ("block", "anchor", "piece", "length", "first", "last", "holders")
+    )
+    begins = _begins(anchor, piece)
+    sizes = np.diff(np.append(begins, len(table)))
+    firsts, lasts, marks = np.minimum.reduceat(first, begins), np.maximum.reduceat(last, begins), np.add.reduceat(holders, begins)
+    whole = np.flatnonzero(firsts < lasts)
+    found = [(whole, np.zeros(len(whole), np.int64), length[begins[whole]], firsts[whole], marks[whole])]
+    data = table["bytes"].take(pa.array(begins))
+    varied = np.flatnonzero(data.is_valid().to_numpy())
+    texts = data.take(pa.array(varied)).to_pylist()
+    edges = np.append(_begins(anchor[begins[varied]]), len(varied)).tolist()
+    at, held = 0, 0
+    for a, b in zip(edges[:-1], edges[1:]):
+        held += sum(map(len, texts[a:b]))
+        if held >= ARRAY_BYTES or b == len(varied):
+            repeat, owner, offset, size = maximal_repeats(texts[at:b], min_bytes)
+            if len(repeat):
+                owner, runs = varied[at + owner], _begins(repeat)
+                least, mark = np.minimum.reduceat(firsts[owner], runs), np.add.reduceat(marks[owner], runs)
+                found.append((owner, offset, size, least[repeat], mark[repeat]))
+            at, held = b, 0
+    owner, offset, size, least, mark = (np.concatenate(c) for c in zip(*found))
+    run, place = _spread(sizes[owner])  # every block that holds the piece
+    row = begins[owner[run]] + place
+    keep = np.ones(len(row), bool) if everywhere else last[row] > least[run]
+    row, run = row[keep], run[keep]
+    columns = [block[row], anchor[row], piece[row], offset[run], size[run], least[run], mark[run]]
+    split = table["split"].take(pa.array(row))
+    return pa.table([*(pa.array(c) for c in columns), split], ["block", "anchor", "piece", "offset", "size", "first_doc", "holders", "split"])
+
+
+def _passages(table: pa.Table, repeats: pa.Table, min_bytes: int) -> Iterator[tuple[int | None, bytes, np.ndarray]]:
+    """Each text of a block with its id and its passages: rows of start, end and first document.
+
+    Repeats that continue each other in the same documents are one passage.
+    """
+    repeats = repeats.sort_by([("piece", "ascending"), ("anchor", "ascending")])
+    anchor, piece, offset, size, first, holders = (
+        repeats[c].to_numpy() for c in ("anchor", "piece", "offset", "size", "first_doc", "holders")
+    )
+    split = np.unique(anchor[repeats["split"].to_numpy().astype(bool)])
+    row, start, _, anchors, digests = _pieces(table, min_bytes, split) if len(repeats) else (np.empty(0, np.int64),) * 5
+    low = np.searchsorted(piece, digests)
+    run, place = _spread(np.searchsorted(piece, digests, "right") - low)
+    at = low[run] + place
+    same = anchor[at] == anchors[run]
+    at, run = at[same], run[same]
+    row, start = row[run], start[run] + offset[at]
+    end, first, holders = start + size[at], first[at], holders[at]
+    order = np.lexsort((end, start, holders, row))
+    row, start, end, first, holders = (c[order] for c in (row, start, end, first, holders))
+    # Within one set of holders, ends rise with starts but for nested repeats, which the running maximum covers.
+    group = np.zeros(len(row), np.int64)
+    group[_begins(row, holders)[1:]] = 1
+    group = np.cumsum(group)
+    reach = np.maximum.accumulate(end + group * SPAN) - group * SPAN if len(row) else end
+    fresh = np.ones(len(row), bool)
+    fresh[1:] = (np.diff(group) != 0) | (start[1:] > reach[:-1] - min_bytes + 1)
+    begins = np.flatnonzero(fresh)
+    ends = reach[np.append(begins[1:], len(row)) - 1] if len(row) else end
+    spans = np.stack([start[begins], ends, first[begins]], axis=1)
+    edges = np.searchsorted(row[begins], np.arange(len(table) + 1))
+    for i, (doc_id, text) in enumerate(zip(table["doc_id"], table["text"])):
+        yield doc_id.as_py(), text.as_py(), spans[edges[i] : edges[i + 1]]
+
+
+def _by_block(docs: DataFrame, min_bytes: int, id_col: str, text_col: str, everywhere: bool, finish: Callable, schema: str) -> DataFrame:
+    """Find the passages of every text and apply ``finish`` to blocks of texts with them.
+
+    Texts are shuffled once, into blocks, and that shuffle is read by three
+    steps: offer the anchors, send the pieces around shared anchors, and
+    finish. An anchor or piece costs one entry per block, however many
+    documents hold it.
     """
     if min_bytes < ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be at least {ANCHOR_BYTES}")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
-    # A document has hundreds of anchors, so even one that all documents share has few of all rows.
-    together = Window.partitionBy("anchor")
-    found = stored(
-        _pieces(rows, min_bytes)
-        .withColumn("shared", F.min("doc_id").over(together) < F.max("doc_id").over(together))
-        .withColumn("varied", F.min("piece").over(together) != F.max("piece").over(together))
-        .where("shared")
-        .drop("shared")
-    )
-    copies = stored(
-        found.groupBy("anchor", "piece", "varied", "length")
-        .agg(F.min(F.struct("doc_id", "start")).alias("example"), F.max("doc_id").alias("last"))
-        .select("anchor", "piece", "varied", "length", F.col("example.doc_id").alias("first_doc"), "example.start", "last")
-    )
-    whole = copies.where("first_doc < last").select(
-        "anchor", "piece", F.lit(0).cast("long").alias("offset"), F.col("length").alias("size"), F.col("piece").alias("repeat"), "first_doc"
+    blocks = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    # As many buckets as blocks while there are few; then larger ones, so that packed rows stay worth their while.
+    buckets = max(min(blocks, 256), blocks // 16)
+    texts = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).groupBy("block")
+    offers = texts.applyInArrow(
+        lambda t: _offers(t, min_bytes, buckets), "bucket long, block long, anchors binary, pieces binary, counts binary"
     )
-    variants = stored(_piece_texts(rows, copies.where("varied")))
-    crowded = variants.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor")
-    repeats = (
-        whole.unionByName(_compared(variants.join(crowded, "anchor", "left_anti"), min_bytes))
-        .unionByName(_compared_by_stretch(variants.join(crowded, "anchor", "left_semi"), min_bytes))
+    answers = offers.groupBy("bucket").applyInArrow(_answers, "block long, bucket long, states binary")
+    pieces = texts.cogroup(answers.groupBy("block")).applyInArrow(
+        lambda t, a: _shared_pieces(t, a, min_bytes, buckets),
+        "bucket long, block long, anchor long, piece long, length long, first long, last long, holders long, split boolean, bytes binary",
     )
-    return found.join(repeats, ["anchor", "piece"]).select(
-        "repeat", "first_doc", "doc_id", (F.col("start") + F.col("offset")).alias("start"), "size"
+    repeats = pieces.groupBy("bucket").applyInArrow(
+        lambda t: _compared(t, min_bytes, everywhere),
+        "block long, anchor long, piece long, offset long, size long, first_doc long, holders long, split boolean",
     )
+    return texts.cogroup(repeats.groupBy("block")).applyInArrow(lambda t, r: finish(_passages(t, r, min_bytes)), schema)
+
+
+def repeated_passages(docs: DataFrame, *, min_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every occurrence of every passage of at least ``min_bytes`` UTF-8 bytes found in several documents.
+
+    Returns repeat (a digest of the passage), first_doc (the smallest id that
+    holds it), doc_id, start and size (in bytes). A passage is as long as the
+    same documents hold it. Where some of them share more around it, that
+    longer text is a passage of its own, which may begin inside the first.
+    NULL and empty texts have none, nor do rows without an id; other columns
+    are ignored.
+    """
+
+    def listed(found: Iterator[tuple[int | None, bytes, np.ndarray]]) -> pa.Table:
+        out = [(digest(text[a:b]), first, doc_id, a, b - a) for doc_id, text, spans in found for a, b, first in spans.tolist()]
+        columns = zip(*out) if out else ((),) * 5
+        return pa.table([pa.array(c, pa.int64()) for c in columns], ["repeat", "first_doc", "doc_id", "start", "size"])
+
+    return _by_block(docs, min_bytes, id_col, text_col, True, listed, "repeat long, first_doc long, doc_id long, start long, size long")
 
 
 def drop_repeated_passages(docs: DataFrame, *, min_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -244,33 +390,23 @@ def drop_repeated_passages(docs: DataFrame, *, min_bytes: int = 50, id_col: str
     counts as empty. Rows without an id keep their text. Rows that share an id
     do not count against each other. Other columns are ignored.
     """
-    passages = repeated_passages(docs, min_bytes=min_bytes, id_col=id_col, text_col=text_col)
-    doomed = (
-        passages.where("first_doc < doc_id")
-        .groupBy(F.col("doc_id").alias("doomed_id"))
-        .agg(F.collect_set(F.struct("start", "size", "repeat")).alias("doomed"))
-    )
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
 
-    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = [_without(text.as_py(), spans) for text, spans in zip(batch.column("text"), batch.column("doomed").to_pylist())]
-            kinds = [("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]
-            columns = [pa.array([r[i] for r in out], kind) for i, (_, kind) in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *(name for name, _ in kinds)])
+    def strip(found: Iterator[tuple[int | None, bytes, np.ndarray]]) -> pa.Table:
+        out = [(doc_id, *_without(text, [(a, b) for a, b, first in spans.tolist() if first < doc_id])) for doc_id, text, spans in found]
+        kinds = [("doc_id", pa.int64()), ("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]
+        return pa.table([pa.array([r[i] for r in out], kind) for i, (_, kind) in enumerate(kinds)], [name for name, _ in kinds])
 
-    joined = rows.join(doomed, rows.doc_id == doomed.doomed_id, "left").select("doc_id", "text", "doomed")
-    return joined.mapInArrow(strip, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return _by_block(docs, min_bytes, id_col, text_col, False, strip, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
-def _without(text: bytes, spans: list[dict] | None) -> tuple[bytes, int, int, int]:
-    """``text`` without the spans whose digest it matches; its length, the bytes removed, and in how many runs."""
+def _without(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int, int]:
+    """``text`` without the spans; its length, the bytes removed, and in how many runs."""
     kept, end, removed, runs = [], 0, 0, 0
-    for start, size in sorted((s["start"], s["size"]) for s in spans or () if digest(text[s["start"] : s["start"] + s["size"]]) == s["repeat"]):
+    for start, stop in sorted(spans):
         if start > end or not runs:
             kept.append(text[end:start])
             runs += 1
             end = start
-        removed += max(0, start + size - end)
-        end = max(end, start + size)
+        removed += max(0, stop - end)
+        end = max(end, stop)
     return b"".join([*kept, text[end:]]), len(text), removed, runs

@@ -39,9 +39,11 @@ def made_up_texts() -> dict[int, str]:
     return docs
 
 
+@pytest.mark.parametrize("block_bytes", [passages.BLOCK_BYTES, 2_000])
 @pytest.mark.parametrize("crowded", [passages.CROWDED, 1])
-def test_removed_bytes_equal_a_plain_search(spark, monkeypatch, crowded):
+def test_removed_bytes_equal_a_plain_search(spark, monkeypatch, crowded, block_bytes):
     monkeypatch.setattr(passages, "CROWDED", crowded)
+    monkeypatch.setattr(passages, "BLOCK_BYTES", block_bytes)
     docs = made_up_texts()
     frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
     got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in drop_repeated_passages(frame).collect()}
@@ -67,6 +69,21 @@ def test_groups_list_all_occurrences(spark):
     assert groups and all(g == {1, 2, 3, 4, 5} for g in groups.values())
 
 
+@pytest.mark.parametrize("crowded", [passages.CROWDED, 1])
+def test_a_long_passage_is_one_group(spark, monkeypatch, crowded):
+    monkeypatch.setattr(passages, "CROWDED", crowded)
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 500)
+    rng = random.Random(5)
+    noise = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    shared, inner = noise(500), noise(80)  # made up for the test
+    docs = {1: noise(90) + "<" + shared + ">" + noise(70), 2: "(" + shared + ")" + noise(30), 3: noise(300) + "[" + shared + "]"}
+    docs |= {7: "{" + inner + "}" + noise(60), 8: noise(60) + "/" + inner + "|"}
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    found = sorted((r.first_doc, r.doc_id, r.start, r.size) for r in repeated_passages(frame).collect())
+    where = lambda text, ids: [(ids[0], i, docs[i].index(text), len(text)) for i in ids]
+    assert found == where(shared, [1, 2, 3]) + where(inner, [7, 8])
+
+
 def test_repeats_are_maximal():
     repeat, text, offset, length = maximal_repeats([b"xabcdy", b"zabcdw", b"qbcdq"], 2)
     found = {}
