@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 ANCHOR_BYTES = 24
 SEED = 42  # of Spark's xxhash64, so that digests agree
 # An anchor with more different pieces than this is compared stretch by stretch.
-CROWDED = 2_000
+CROWDED = 10_000
 # Bytes of texts worked on together, and of pieces that share a suffix array.
 BLOCK_BYTES, ARRAY_BYTES = 8 << 20, 1 << 20
 # What is known of an anchor: no other document has it; all have the same piece
@@ -56,16 +56,18 @@ def cut(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     if len(text) < min_bytes:
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
     hashes = _gram_hashes(text)
-    least, at = hashes, np.arange(len(hashes))
-    span, width = 1, min_bytes - ANCHOR_BYTES + 1
-    while span < width:  # the least hash, leftmost if equal, of ever wider spans
+    width = min_bytes - ANCHOR_BYTES + 1
+    # The low bits give way to the position, so that the least number tells where it stands.
+    low = np.uint64((1 << width.bit_length()) - 1)
+    least = hashes & ~low | np.arange(len(hashes), dtype=np.uint64) & low
+    span = 1
+    while span < width:  # the least of ever wider spans
         step = min(span, width - span)
-        further = least[step:] < least[:-step]
-        at = np.where(further, at[step:], at[:-step])
-        least = np.where(further, least[step:], least[:-step])
+        least = np.minimum(least[step:], least[:-step])
         span += step
-    starts = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1])
-    return starts, np.append(starts[1:], len(at)) + min_bytes - 1, hashes[at[starts]].view(np.int64), hashes
+    starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+    at = starts + (least[starts] - starts.astype(np.uint64) & low).astype(np.int64)
+    return starts, np.append(starts[1:], len(least)) + min_bytes - 1, hashes[at].view(np.int64), hashes
 
 
 def prefix_intervals(common: list[int], before: list[int], least: int) -> Iterator[tuple[int, int, int]]:
@@ -134,24 +136,21 @@ def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _pieces(table: pa.Table, min_bytes: int, split: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The pieces of a block's texts: row, start, end, anchor, digest.
-
-    Pieces whose anchor is in ``split`` (sorted) come as their single stretches.
-    """
-    found = []
+def _pieces(table: pa.Table, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """The pieces of a block's texts: row, start, end, anchor; then the texts' hashes, and where each text's begin."""
+    found, sizes = [], []
     for row, (doc_id, text) in enumerate(zip(table["doc_id"], table["text"])):
-        if not doc_id.is_valid:
-            continue
-        starts, ends, anchors, hashes = cut(text.as_py(), min_bytes)
-        if split is not None and len(split) and len(starts):
-            crowded = split[np.minimum(np.searchsorted(split, anchors), len(split) - 1)] == anchors
-            run, offset = _spread(np.where(crowded, ends - starts - min_bytes + 1, 1))
-            starts, anchors = starts[run] + offset, anchors[run]
-            ends = np.where(crowded[run], starts + min_bytes, ends[run])
-        found.append((np.full(len(starts), row), starts, ends, anchors, _digests(hashes, starts, ends, min_bytes)))
-    empty = (np.empty(0, np.int64),) * 5
-    return tuple(np.concatenate(column) for column in zip(empty, *found))
+        starts, ends, anchors, hashes = cut(text.as_py() if doc_id.is_valid else b"", min_bytes)
+        sizes.append(len(hashes))
+        found.append((np.full(len(starts), row), starts, ends, anchors, hashes))
+    return *(np.concatenate(column) for column in zip(*found)), np.cumsum(sizes) - sizes
+
+
+def _split(crowded: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """Cut crowded pieces into their stretches: the piece each part comes from, its start and its end."""
+    run, offset = _spread(np.where(crowded, ends - starts - min_bytes + 1, 1))
+    starts = starts[run] + offset
+    return run, starts, np.where(crowded[run], starts + min_bytes, ends[run])
 
 
 def _places(anchors: np.ndarray, buckets: int) -> np.ndarray:
@@ -183,7 +182,8 @@ def _offers(table: pa.Table, min_bytes: int, buckets: int) -> pa.Table:
     pieces the block has; this count is doubled, and odd if several documents
     have the anchor.
     """
-    row, _, _, anchors, digests = _pieces(table, min_bytes)
+    row, start, end, anchors, hashes, base = _pieces(table, min_bytes)
+    digests = _digests(hashes, base[row] + start, base[row] + end, min_bytes)
     ids, places = _ids(table)[row], _places(anchors, buckets)
     order = np.lexsort((digests, places))
     ids, places, digests = ids[order], places[order], digests[order]
@@ -224,30 +224,31 @@ def _answers(table: pa.Table) -> pa.Table:
                     ["block", "bucket", "states"])
 
 
-def _shared_pieces(table: pa.Table, answers: pa.Table, min_bytes: int, buckets: int) -> pa.Table:
-    """The different pieces of a block whose anchor other documents have too, with their holders."""
-    names = ["bucket", "block", "anchor", "piece", "length", "first", "last", "holders", "split", "bytes"]
-    row, start, end, anchors, digests = _pieces(table, min_bytes)
+def _shared_pieces(table: pa.Table, answers: pa.Table, min_bytes: int, buckets: int, everywhere: bool) -> pa.Table:
+    """The different pieces of a block whose anchor other documents have too.
+
+    The sum of their holders' marks is given only if ``everywhere``.
+    """
+    names = ["bucket", "block", "anchor", "piece", "length", "first", "range", "holders", "split", "bytes"]
+    row, start, end, anchors, hashes, base = _pieces(table, min_bytes)
     states = np.frombuffer(b"".join(answers.sort_by("bucket")["states"].to_pylist()), np.uint8)
-    places, where = np.unique(_places(anchors, buckets), return_inverse=True)
-    state = states[where] if len(places) else np.empty(0, np.uint8)
-    split = np.unique(anchors[state == SPLIT])
-    if len(split):
-        known = dict(zip(places.tolist(), states.tolist()))
-        row, start, end, anchors, digests = _pieces(table, min_bytes, split)
-        state = np.array([known[p] for p in _places(anchors, buckets).tolist()], np.uint8)
+    state = states[np.unique(_places(anchors, buckets), return_inverse=True)[1]]
     keep = np.flatnonzero(state != ALONE)
-    keep = keep[np.lexsort((digests[keep], anchors[keep]))]
-    row, start, end, anchors, digests, state = (c[keep] for c in (row, start, end, anchors, digests, state))
+    run, start, end = _split(state[keep] == SPLIT, start[keep], end[keep], min_bytes)
+    row, anchors, state = (c[keep][run] for c in (row, anchors, state))
+    digests = _digests(hashes, base[row] + start, base[row] + end, min_bytes)
+    order = np.lexsort((digests, anchors))
+    row, start, end, anchors, digests, state = (c[order] for c in (row, start, end, anchors, digests, state))
     begins = _begins(anchors, digests)
     ids = _ids(table)[row]
-    first, last, holders = (_per_run(how, c, begins) for how, c in ((np.minimum, ids), (np.maximum, ids), (np.add, _marks(ids))))
+    marks = _marks(ids) if everywhere else np.zeros_like(ids)
+    first, last, holders = (_per_run(how, c, begins) for how, c in ((np.minimum, ids), (np.maximum, ids), (np.add, marks)))
     row, start, end, anchors, digests, state = (c[begins] for c in (row, start, end, anchors, digests, state))
     key = np.where(state == SPLIT, digests, anchors).view(np.uint64)
     texts = table["text"].to_pylist()
     data = [texts[r][a:b] if s == VARIED else None for r, a, b, s in zip(row.tolist(), start.tolist(), end.tolist(), state.tolist())]
     numbers = [(key >> np.uint64(20)) % np.uint64(buckets), np.full(len(row), table["block"][0].as_py() if len(table) else 0),
-               anchors, digests, end - start, first, last, holders]
+               anchors, digests, end - start, first, last - first, holders]
     return pa.table([*(pa.array(c.astype(np.int64)) for c in numbers), pa.array(state == SPLIT), pa.array(data, pa.binary())], names)
 
 
@@ -263,12 +264,14 @@ def _compared(table: pa.Table, min_bytes: int, everywhere: bool) -> pa.Table:
 
     Equal pieces are one repeat. Different pieces around one anchor get a
     suffix array. Blocks without a document after the first holder are told
-    nothing, unless ``everywhere``.
+    nothing, nor of repeats that have the piece's own first holder, unless
+    ``everywhere``.
     """
     table = table.sort_by([("anchor", "ascending"), ("piece", "ascending")])
     block, anchor, piece, length, first, last, holders = (
-        table[c].to_numpy() for c in ("block", "anchor", "piece", "length", "first", "last", "holders")
+        table[c].to_numpy() for c in ("block", "anchor", "piece", "length", "first", "range", "holders")
     )
+    last = first + last
     begins = _begins(anchor, piece)
     sizes = np.diff(np.append(begins, len(table)))
     firsts, lasts, marks = np.minimum.reduceat(first, begins), np.maximum.reduceat(last, begins), np.add.reduceat(holders, begins)
@@ -286,14 +289,16 @@ def _compared(table: pa.Table, min_bytes: int, everywhere: bool) -> pa.Table:
             if len(repeat):
                 owner, runs = varied[at + owner], _begins(repeat)
                 least, mark = np.minimum.reduceat(firsts[owner], runs), np.add.reduceat(marks[owner], runs)
-                found.append((owner, offset, size, least[repeat], mark[repeat]))
+                least, mark = least[repeat], mark[repeat]
+                keep = everywhere | (least < firsts[owner])
+                found.append(tuple(c[keep] for c in (owner, offset, size, least, mark)))
             at, held = b, 0
     owner, offset, size, least, mark = (np.concatenate(c) for c in zip(*found))
     run, place = _spread(sizes[owner])  # every block that holds the piece
     row = begins[owner[run]] + place
     keep = np.ones(len(row), bool) if everywhere else last[row] > least[run]
     row, run = row[keep], run[keep]
-    columns = [block[row], anchor[row], piece[row], offset[run], size[run], least[run], mark[run]]
+    columns = [block[row], anchor[row], piece[row], offset[run], size[run], least[run], (mark if everywhere else least)[run]]
     split = table["split"].take(pa.array(row))
     return pa.table([*(pa.array(c) for c in columns), split], ["block", "anchor", "piece", "offset", "size", "first_doc", "holders", "split"])
 
@@ -307,8 +312,14 @@ def _passages(table: pa.Table, repeats: pa.Table, min_bytes: int) -> Iterator[tu
     anchor, piece, offset, size, first, holders = (
         repeats[c].to_numpy() for c in ("anchor", "piece", "offset", "size", "first_doc", "holders")
     )
-    split = np.unique(anchor[repeats["split"].to_numpy().astype(bool)])
-    row, start, _, anchors, digests = _pieces(table, min_bytes, split) if len(repeats) else (np.empty(0, np.int64),) * 5
+    row, start, end, anchors, hashes, base = _pieces(table, min_bytes)
+    known = np.zeros(1 << 22, bool)  # by the last bits of an anchor: most pieces have no repeat
+    known[anchor & len(known) - 1] = True
+    keep = np.flatnonzero(known[anchors & len(known) - 1])
+    crowded = np.isin(anchors[keep], anchor[repeats["split"].to_numpy().astype(bool)])
+    run, start, end = _split(crowded, start[keep], end[keep], min_bytes)
+    row, anchors = (c[keep][run] for c in (row, anchors))
+    digests = _digests(hashes, base[row] + start, base[row] + end, min_bytes)
     low = np.searchsorted(piece, digests)
     run, place = _spread(np.searchsorted(piece, digests, "right") - low)
     at = low[run] + place
@@ -353,8 +364,8 @@ def _by_block(docs: DataFrame, min_bytes: int, id_col: str, text_col: str, every
     )
     answers = offers.groupBy("bucket").applyInArrow(_answers, "block long, bucket long, states binary")
     pieces = texts.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda t, a: _shared_pieces(t, a, min_bytes, buckets),
-        "bucket long, block long, anchor long, piece long, length long, first long, last long, holders long, split boolean, bytes binary",
+        lambda t, a: _shared_pieces(t, a, min_bytes, buckets, everywhere),
+        "bucket long, block long, anchor long, piece long, length long, first long, range long, holders long, split boolean, bytes binary",
     )
     repeats = pieces.groupBy("bucket").applyInArrow(
         lambda t: _compared(t, min_bytes, everywhere),
