@@ -170,6 +170,31 @@ def _per_run(how: np.ufunc, values: np.ndarray, begins: np.ndarray) -> np.ndarra
     return how.reduceat(values, begins) if len(begins) else values[:0]
 
 
+def _packed(key: str, keys: np.ndarray, columns: dict[str, np.ndarray | list[bytes]]) -> pa.Table:
+    """One row per key, with each column's values as bytes.
+
+    Numbers are laid out by their first bytes, then their second ones and so
+    on, so that small ones take little room in a compressed shuffle.
+    """
+    order = np.argsort(keys, kind="stable")
+    edges = np.append(_begins(keys[order]), len(keys)).astype(int)
+    out = {key: pa.array(keys[order][edges[:-1]], pa.int64())}
+    for name, values in columns.items():
+        if isinstance(values, list):
+            parts = [b"".join(values[i] for i in order[a:b].tolist()) for a, b in zip(edges[:-1], edges[1:])]
+        else:
+            values = values[order].astype(np.int64)
+            parts = [values[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in zip(edges[:-1], edges[1:])]
+        out[name] = pa.array(parts, pa.binary())
+    return pa.table(out)
+
+
+def _unpacked(table: pa.Table, *names: str) -> list[np.ndarray]:
+    """The numbers of packed columns, over all rows."""
+    whole = lambda data: np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+    return [np.concatenate([np.empty(0, np.int64), *map(whole, table[name].to_pylist())]) for name in names]
+
+
 def _ids(table: pa.Table) -> np.ndarray:
     """The document ids of a block, 0 where NULL."""
     return table["doc_id"].fill_null(0).to_numpy()
@@ -190,28 +215,18 @@ def _offers(table: pa.Table, min_bytes: int, buckets: int) -> pa.Table:
     begins = _begins(places)
     kinds = np.diff(np.searchsorted(_begins(places, digests), np.append(begins, len(places))))
     several = _per_run(np.minimum, ids, begins) < _per_run(np.maximum, ids, begins)
-    counts = (np.minimum(kinds, CROWDED + 1) * 2 + several).astype("<u2")
+    counts = np.minimum(kinds, CROWDED + 1) * 2 + several
     places, digests = places[begins], digests[begins]
-    edges = np.append(_begins(places >> 32), len(places)).astype(int)
-    short = digests.view("<u2").reshape(-1, 4)[:, :3]
-    rows = [
-        (int(places[a] >> 32), places[a:b].astype("<u4").tobytes(), short[a:b].tobytes(), counts[a:b].tobytes())
-        for a, b in zip(edges[:-1], edges[1:])
-    ]
-    bucket, keys, pieces, numbers = zip(*rows) if rows else ((),) * 4
-    block = [table["block"][0].as_py()] * len(rows)
-    return pa.table([pa.array(bucket, pa.int64()), pa.array(block, pa.int64()), *(pa.array(c, pa.binary()) for c in (keys, pieces, numbers))],
-                    ["bucket", "block", "anchors", "pieces", "counts"])
+    numbers = {"anchors": places & 0xFFFFFFFF, "pieces": digests & (1 << 48) - 1, "counts": counts}
+    packed = _packed("bucket", places >> 32, numbers)
+    return packed.add_column(1, "block", pa.array([table["block"][0].as_py()] * len(packed), pa.int64()))
 
 
 def _answers(table: pa.Table) -> pa.Table:
     """For each block, which of its anchors in this bucket are ALONE, SAME, VARIED or SPLIT."""
-    joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    anchors, counts = joined("anchors", "<u4"), joined("counts", "<u2").astype(np.int64)
-    short = joined("pieces", "<u2").reshape(-1, 3).astype(np.int64)
-    pieces = short[:, 0] | short[:, 1] << 16 | short[:, 2] << 32
+    anchors, pieces, counts = _unpacked(table, "anchors", "pieces", "counts")
     order = np.argsort(anchors, kind="stable")
-    begins = _begins(anchors[order].astype(np.int64))
+    begins = _begins(anchors[order])
     sizes = np.diff(np.append(begins, len(order)))
     kinds, pieces = np.add.reduceat(counts[order] >> 1, begins), pieces[order]
     shared = (sizes > 1) | (np.add.reduceat(counts[order] & 1, begins) > 0)
@@ -219,7 +234,7 @@ def _answers(table: pa.Table) -> pa.Table:
     state = np.where(shared, np.where(varied, np.where(kinds > CROWDED, SPLIT, VARIED), SAME), ALONE)
     answer = np.empty(len(order), np.uint8)
     answer[order] = np.repeat(state, sizes)
-    ends = np.cumsum([len(a) // 4 for a in table["anchors"].to_pylist()])
+    ends = np.cumsum([len(a) // 8 for a in table["anchors"].to_pylist()])
     return pa.table([table["block"], table["bucket"], pa.array([a.tobytes() for a in np.split(answer, ends[:-1])], pa.binary())],
                     ["block", "bucket", "states"])
 
@@ -229,7 +244,6 @@ def _shared_pieces(table: pa.Table, answers: pa.Table, min_bytes: int, buckets:
 
     The sum of their holders' marks is given only if ``everywhere``.
     """
-    names = ["bucket", "block", "anchor", "piece", "length", "first", "range", "holders", "split", "bytes"]
     row, start, end, anchors, hashes, base = _pieces(table, min_bytes)
     states = np.frombuffer(b"".join(answers.sort_by("bucket")["states"].to_pylist()), np.uint8)
     state = states[np.unique(_places(anchors, buckets), return_inverse=True)[1]]
@@ -246,10 +260,10 @@ def _shared_pieces(table: pa.Table, answers: pa.Table, min_bytes: int, buckets:
     row, start, end, anchors, digests, state = (c[begins] for c in (row, start, end, anchors, digests, state))
     key = np.where(state == SPLIT, digests, anchors).view(np.uint64)
     texts = table["text"].to_pylist()
-    data = [texts[r][a:b] if s == VARIED else None for r, a, b, s in zip(row.tolist(), start.tolist(), end.tolist(), state.tolist())]
-    numbers = [(key >> np.uint64(20)) % np.uint64(buckets), np.full(len(row), table["block"][0].as_py() if len(table) else 0),
-               anchors, digests, end - start, first, last - first, holders]
-    return pa.table([*(pa.array(c.astype(np.int64)) for c in numbers), pa.array(state == SPLIT), pa.array(data, pa.binary())], names)
+    data = [texts[r][a:b] if s == VARIED else b"" for r, a, b, s in zip(row.tolist(), start.tolist(), end.tolist(), state.tolist())]
+    numbers = {"anchor": anchors, "piece": digests, "length": end - start, "first": first, "range": last - first, "holders": holders}
+    packed = _packed("bucket", (key >> np.uint64(20)) % np.uint64(buckets), numbers | {"state": state, "bytes": data})
+    return packed.add_column(1, "block", pa.array([table["block"][0].as_py()] * len(packed), pa.int64()))
 
 
 def _marks(ids: np.ndarray) -> np.ndarray:
@@ -267,19 +281,19 @@ def _compared(table: pa.Table, min_bytes: int, everywhere: bool) -> pa.Table:
     nothing, nor of repeats that have the piece's own first holder, unless
     ``everywhere``.
     """
-    table = table.sort_by([("anchor", "ascending"), ("piece", "ascending")])
-    block, anchor, piece, length, first, last, holders = (
-        table[c].to_numpy() for c in ("block", "anchor", "piece", "length", "first", "range", "holders")
-    )
+    columns = _unpacked(table, "anchor", "piece", "length", "first", "range", "holders", "state")
+    block = np.repeat(table["block"].to_numpy(), [len(data) // 8 for data in table["anchor"].to_pylist()])
+    data, stored = b"".join(table["bytes"].to_pylist()), np.where(columns[-1] == VARIED, columns[2], 0)
+    order = np.lexsort((columns[1], columns[0]))
+    anchor, piece, length, first, last, holders, state, block, at_byte = (c[order] for c in (*columns, block, np.cumsum(stored) - stored))
     last = first + last
     begins = _begins(anchor, piece)
-    sizes = np.diff(np.append(begins, len(table)))
+    sizes = np.diff(np.append(begins, len(order)))
     firsts, lasts, marks = np.minimum.reduceat(first, begins), np.maximum.reduceat(last, begins), np.add.reduceat(holders, begins)
     whole = np.flatnonzero(firsts < lasts)
     found = [(whole, np.zeros(len(whole), np.int64), length[begins[whole]], firsts[whole], marks[whole])]
-    data = table["bytes"].take(pa.array(begins))
-    varied = np.flatnonzero(data.is_valid().to_numpy())
-    texts = data.take(pa.array(varied)).to_pylist()
+    varied = np.flatnonzero(state[begins] == VARIED)
+    texts = [data[a : a + n] for a, n in zip(at_byte[begins[varied]].tolist(), length[begins[varied]].tolist())]
     edges = np.append(_begins(anchor[begins[varied]]), len(varied)).tolist()
     at, held = 0, 0
     for a, b in zip(edges[:-1], edges[1:]):
@@ -298,9 +312,10 @@ def _compared(table: pa.Table, min_bytes: int, everywhere: bool) -> pa.Table:
     row = begins[owner[run]] + place
     keep = np.ones(len(row), bool) if everywhere else last[row] > least[run]
     row, run = row[keep], run[keep]
-    columns = [block[row], anchor[row], piece[row], offset[run], size[run], least[run], (mark if everywhere else least)[run]]
-    split = table["split"].take(pa.array(row))
-    return pa.table([*(pa.array(c) for c in columns), split], ["block", "anchor", "piece", "offset", "size", "first_doc", "holders", "split"])
+    return _packed("block", block[row], {
+        "anchor": anchor[row], "piece": piece[row], "offset": offset[run], "size": size[run], "first_doc": least[run],
+        "holders": mark[run], "split": state[row] == SPLIT,
+    })
 
 
 def _passages(table: pa.Table, repeats: pa.Table, min_bytes: int) -> Iterator[tuple[int | None, bytes, np.ndarray]]:
@@ -308,15 +323,14 @@ def _passages(table: pa.Table, repeats: pa.Table, min_bytes: int) -> Iterator[tu
 
     Repeats that continue each other in the same documents are one passage.
     """
-    repeats = repeats.sort_by([("piece", "ascending"), ("anchor", "ascending")])
-    anchor, piece, offset, size, first, holders = (
-        repeats[c].to_numpy() for c in ("anchor", "piece", "offset", "size", "first_doc", "holders")
-    )
+    columns = _unpacked(repeats, "piece", "anchor", "offset", "size", "first_doc", "holders", "split")
+    order = np.argsort(columns[0], kind="stable")
+    piece, anchor, offset, size, first, holders, split = (c[order] for c in columns)
     row, start, end, anchors, hashes, base = _pieces(table, min_bytes)
     known = np.zeros(1 << 22, bool)  # by the last bits of an anchor: most pieces have no repeat
     known[anchor & len(known) - 1] = True
     keep = np.flatnonzero(known[anchors & len(known) - 1])
-    crowded = np.isin(anchors[keep], anchor[repeats["split"].to_numpy().astype(bool)])
+    crowded = np.isin(anchors[keep], anchor[split == 1])
     run, start, end = _split(crowded, start[keep], end[keep], min_bytes)
     row, anchors = (c[keep][run] for c in (row, anchors))
     digests = _digests(hashes, base[row] + start, base[row] + end, min_bytes)
@@ -327,11 +341,11 @@ def _passages(table: pa.Table, repeats: pa.Table, min_bytes: int) -> Iterator[tu
     at, run = at[same], run[same]
     row, start = row[run], start[run] + offset[at]
     end, first, holders = start + size[at], first[at], holders[at]
-    order = np.lexsort((end, start, holders, row))
+    order = np.lexsort((end, start, first, holders, row))
     row, start, end, first, holders = (c[order] for c in (row, start, end, first, holders))
     # Within one set of holders, ends rise with starts but for nested repeats, which the running maximum covers.
     group = np.zeros(len(row), np.int64)
-    group[_begins(row, holders)[1:]] = 1
+    group[_begins(row, holders, first)[1:]] = 1
     group = np.cumsum(group)
     reach = np.maximum.accumulate(end + group * SPAN) - group * SPAN if len(row) else end
     fresh = np.ones(len(row), bool)
@@ -365,11 +379,11 @@ def _by_block(docs: DataFrame, min_bytes: int, id_col: str, text_col: str, every
     answers = offers.groupBy("bucket").applyInArrow(_answers, "block long, bucket long, states binary")
     pieces = texts.cogroup(answers.groupBy("block")).applyInArrow(
         lambda t, a: _shared_pieces(t, a, min_bytes, buckets, everywhere),
-        "bucket long, block long, anchor long, piece long, length long, first long, range long, holders long, split boolean, bytes binary",
+        "bucket long, block long, anchor binary, piece binary, length binary, first binary, range binary, holders binary, state binary, bytes binary",
     )
     repeats = pieces.groupBy("bucket").applyInArrow(
         lambda t: _compared(t, min_bytes, everywhere),
-        "block long, anchor long, piece long, offset long, size long, first_doc long, holders long, split boolean",
+        "block long, anchor binary, piece binary, offset binary, size binary, first_doc binary, holders binary, split binary",
     )
     return texts.cogroup(repeats.groupBy("block")).applyInArrow(lambda t, r: finish(_passages(t, r, min_bytes)), schema)
 
