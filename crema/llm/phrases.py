@@ -33,6 +33,7 @@ array_min(transform(sequence(1, words - 1), k -> struct(
 BLOCK_BYTES = 4 << 20  # text of one language numbered together
 STORED = pa.struct([("size", pa.int32()), ("bytes", pa.binary())])
 STORED_SQL = "struct<size: int, bytes: binary>"
+BUCKET_BLOCKS = 2  # blocks' worth of words whose phrases are counted together
 TILE = 1024  # ids along each side of a tile
 NEAR_TILES = 4  # tiles along each side that may be dense
 DENSE = 8  # a tile is dense with one pair or more for this many of its cells
@@ -127,19 +128,89 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
-def _neighbours(ids: np.ndarray) -> np.ndarray:
-    return (ids[:-1] >= 0) & (ids[1:] >= 0)
+def _around(ids: np.ndarray, reach: int) -> np.ndarray:
+    """A row for each word beside a more frequent one: the word in the middle, more frequent ones around it.
 
-
-def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Rows end at the first rarer word on each side, after ``reach`` words or at a
+    break; -1 fills them. Of equal words the leftmost is the rarer one.
+    """
+    rows = np.full((2 * reach + 1, len(ids)), -1, np.int64)
+    rows[reach] = ids
+    for step in (-1, 1):
+        inside = ids >= 0
+        for k in range(1, min(reach, len(ids) - 1) + 1):
+            near = np.full(len(ids), -1)
+            near[max(0, -step * k) : len(ids) - max(0, step * k)] = ids[max(0, step * k) : len(ids) - max(0, -step * k)]
+            inside = inside & (near >= 0) & (near < ids + (step > 0))
+            rows[reach + step * k] = np.where(inside, near, -1)
+    return rows[:, (rows[reach - 1 : reach + 2 : 2] >= 0).any(axis=0)] if reach else rows[:, :0]
+
+
+def _merged(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows around the most frequent words once each, the others as they are, and how often each occurs."""
+    reach = len(rows) // 2
+    base = int(2 ** (62 / len(rows)))  # a row of ids below it fits into 64 bits
+    often = rows[reach] < base - 1
+    parts = [np.zeros(int(often.sum()), np.int64) for _ in range(2)]
+    for k, column in enumerate(rows[:, often]):
+        parts[k > reach] = parts[k > reach] * base + column + 1
+    left, right, counts = count_pairs(*parts)
+    unpacked = np.empty((len(rows), len(left)), np.int64)
+    for k in reversed(range(len(rows))):
+        part = right if k > reach else left
+        unpacked[k] = part % base - 1
+        part //= base
+    return np.concatenate([unpacked, rows[:, ~often]], axis=1), np.concatenate([counts, np.ones(int((~often).sum()), np.int64)])
+
+
+def _deal_words(batches: Iterator[pa.RecordBatch], reach: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """All that is around a word, from every block, under the word's bucket."""
     for batch in batches:
-        for number, row in zip(batch["block"].to_pylist(), batch["ids"]):
-            ids = _restored(row)
-            both = _neighbours(ids)
-            left, right, counts = count_pairs(ids[:-1][both], ids[1:][both])
-            for at in range(0, len(left), 1 << 18):
-                part = [pa.array(column[at : at + (1 << 18)], pa.int64()) for column in (left, right, counts)]
-                yield pa.record_batch([pa.repeat(pa.scalar(number, pa.int64()), len(part[0])), *part], ["block", "left", "right", "n"])
+        for row in batch["ids"]:
+            rows, counts = _merged(_around(_restored(row), reach))
+            bucket = rows[reach] % buckets
+            order = np.lexsort((rows[reach], bucket))
+            table = np.vstack([rows, counts])[:, order].astype("<i4")
+            found, starts = np.unique(bucket[order], return_index=True)
+            parts = [part.tobytes() for part in np.split(table, starts[1:], axis=1)] if len(found) else []
+            yield pa.record_batch([pa.array(found, pa.int64()), pa.array(parts, pa.binary())], ["bucket", "rows"])
+
+
+def _numbered(left: np.ndarray, right: np.ndarray, counts: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers for the frequent pairs (-1 for others and where a side is missing), a place of each and its count."""
+    numbers = np.full(len(left), -1)
+    both = np.flatnonzero((left >= 0) & (right >= 0))
+    pairs = _packed(left[both], right[both], int(right.max(initial=0)) + 1)
+    _, first, which = np.unique(pairs, return_index=True, return_inverse=True)
+    total = np.bincount(which, counts[both], len(first)).astype(np.int64)
+    frequent = total >= min_count
+    numbers[both] = np.where(frequent, np.cumsum(frequent) - 1, -1)[which]
+    return numbers, both[first[frequent]], total[frequent]
+
+
+def _count_phrases(bucket: pa.Table, reach: int, min_count: int) -> pa.Table:
+    """The frequent phrases whose rarest word is in the bucket, as word ids."""
+    width = 2 * reach + 2
+    table = np.concatenate([np.frombuffer(part.as_buffer(), "<i4").reshape(width, -1) for part in bucket["rows"]], axis=1)
+    rows, counts = table[:-1], table[-1]
+    phrases, totals = [], []
+
+    def count(left: np.ndarray, right: np.ndarray, before: int, after: int) -> np.ndarray:
+        numbers, places, total = _numbered(left, right, counts, min_count)
+        phrases.extend(rows[reach - before : reach + after + 1, places].T.tolist())
+        totals.extend(total.tolist())
+        return numbers
+
+    sides = []
+    for step in (-1, 1):
+        side = [rows[reach].astype(np.int64)]
+        for k in range(1, reach + 1):
+            side.append(count(side[-1], rows[reach + step * k].astype(np.int64), *((k, 0) if step < 0 else (0, k))))
+        sides.append(side)
+    for before in range(1, reach):
+        for after in range(1, reach - before + 1):
+            count(sides[0][before], sides[1][after], before, after)
+    return pa.table({"ids": pa.array(phrases, pa.list_(pa.int64())), "n": pa.array(totals, pa.int64())})
 
 
 def _name_words(blocks: pa.Table, names: pa.Table) -> pa.Table:
@@ -154,26 +225,6 @@ def _words_named(ids: np.ndarray, at: np.ndarray, name: np.ndarray) -> np.ndarra
     return names[ids]
 
 
-def _name_pairs(blocks: pa.Table, names: pa.Table) -> pa.Table:
-    """A block of phrases one word longer: each pair of overlapping neighbours under its own id."""
-    left, right, name = (names[column].to_numpy() for column in ("left", "right", "id"))
-    return _each_block(blocks, lambda ids: _pairs_named(ids, left, right, name))
-
-
-def _pairs_named(ids: np.ndarray, left: np.ndarray, right: np.ndarray, name: np.ndarray) -> np.ndarray:
-    both = _neighbours(ids)
-    longer = np.full(len(both), -1)
-    if len(name):
-        width = max(int(ids.max(initial=0)), int(right.max())) + 1
-        pairs = _packed(left, right, width)
-        order = np.argsort(pairs)
-        pairs, name = pairs[order], name[order]
-        wanted = _packed(ids[:-1][both], ids[1:][both], width)
-        at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
-        longer[both] = np.where(pairs[at] == wanted, name[at], -1)
-    return longer
-
-
 def _each_block(blocks: pa.Table, change) -> pa.Table:
     return pa.table({"block": blocks["block"], "ids": pa.chunked_array([_stored(_squeezed(change(_restored(ids)))) for ids in blocks["ids"]], STORED)})
 
@@ -210,11 +261,10 @@ def frequent_phrases(
     at spaces and tabs. A NULL text is empty and a NULL language is ``und``;
     repeated rows count each; other columns are ignored.
 
-    Frequent words get ids by rank, and all others break the text. Pairs of
-    neighbouring ids are counted block by block and added up. Frequent pairs
-    get ids in turn, and their overlapping pairs are the phrases of
-    three words, and so on. A block is told only the names of its own pairs, so
-    no task holds the whole list.
+    Frequent words get ids by rank, and all others break the text. A phrase is
+    counted where its rarest word is: each word is sent once, with the more
+    frequent words around it, to the task that counts the phrases of that word.
+    So very frequent words, which are the rarest of few phrases, fill no task.
     """
     folder = f"{output_root(docs.sparkSession)}/crema/phrases/{uuid.uuid4().hex}"
     texts = docs.select(
@@ -228,23 +278,25 @@ def frequent_phrases(
     )
     counted = listed.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     found = _written(_ranked(_written(counted, folder, "counts-1"), "lang", "phrase"), folder, "phrases-1").select(
-        "id", "lang", "phrase", F.col("phrase").alias("last"), "n", F.array("n").alias("starts"), F.array("n").alias("ends")
+        F.array("id").alias("ids"), "lang", "phrase", F.col("phrase").alias("last"), "n", F.array("n").alias("starts"), F.array("n").alias("ends")
     )
-    names = listed.join(found.select("lang", "phrase", "id"), ["lang", "phrase"]).select("block", "at", "id")
-    blocks = _renamed(blocks, names, _name_words)
+    names = listed.join(found.select("lang", "phrase", F.col("ids")[0].alias("id")), ["lang", "phrase"]).select("block", "at", "id")
+    reach, buckets = max_words - 1, blocks.count() // BUCKET_BLOCKS + 1
+    dealt = _renamed(blocks, names, _name_words).mapInArrow(lambda rows: _deal_words(rows, reach, buckets), "bucket long, rows binary")
+    longer = dealt.groupBy("bucket").applyInArrow(lambda rows: _count_phrases(rows, reach, min_count), "ids array<long>, n long")
+    longer = _written(longer, folder, "counts")
     levels = [found]
     for words in range(2, max_words + 1):
-        blocks = _written(blocks, folder, f"blocks-{words}")
-        pairs = _written(blocks.mapInArrow(_count_neighbours, "block long, left long, right long, n long"), folder, f"pairs-{words}")
-        counted = pairs.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-        ranked = _written(_ranked(_written(counted, folder, f"counts-{words}"), "left", "right"), folder, f"ids-{words}")
+        parts = longer.where(F.size("ids") == words).select(
+            "ids", "n", F.slice("ids", 1, words - 1).alias("left"), F.slice("ids", 2, words - 1).alias("right")
+        )
         before, after = found.alias("a"), found.alias("b")
         found = _written(
-            ranked.alias("p")
-            .join(before, F.col("p.left") == F.col("a.id"))
-            .join(after, F.col("p.right") == F.col("b.id"))
+            parts.alias("p")
+            .join(before, F.col("p.left") == F.col("a.ids"))
+            .join(after, F.col("p.right") == F.col("b.ids"))
             .select(
-                "p.id",
+                "p.ids",
                 "a.lang",
                 F.concat_ws(" ", "a.phrase", "b.last").alias("phrase"),
                 "b.last",
@@ -255,13 +307,9 @@ def frequent_phrases(
             folder,
             f"phrases-{words}",
         )
-        holding = ranked.select(F.explode(F.array("left", "right")).alias("id"), F.col("n").alias("longer"))
-        levels[-1] = levels[-1].join(holding.groupBy("id").agg(F.max("longer").alias("inside")), "id", "left")
+        holding = parts.select(F.explode(F.array("left", "right")).alias("ids"), F.col("n").alias("longer"))
+        levels[-1] = levels[-1].join(holding.groupBy("ids").agg(F.max("longer").alias("inside")), "ids", "left")
         levels.append(found)
-        if words == max_words:
-            break
-        names = pairs.drop("n").join(ranked.drop("n"), ["left", "right"])
-        blocks = _renamed(blocks, names, _name_pairs)
     phrases = levels[0]
     for level in levels[1:]:
         phrases = phrases.unionByName(level, allowMissingColumns=True)

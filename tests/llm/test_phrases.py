@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from crema.llm import phrases as P
+from crema.sources.sinks import output_root
 
 
 def lower(text: str) -> str:
@@ -71,3 +73,15 @@ def test_pairs_are_counted_alike_in_dense_and_sparse_tiles(monkeypatch):
     left, right = (np.minimum(rnd.geometric(0.05, 20_000) - 1, 90) for _ in range(2))
     got = sorted(zip(*(part.tolist() for part in P.count_pairs(left, right))))
     assert got == sorted((a, b, n) for (a, b), n in Counter(zip(left.tolist(), right.tolist())).items())
+
+
+def test_rare_pairs_of_frequent_words_are_not_stored(spark):
+    """Made-up text: each word is frequent and hardly any pair occurs twice."""
+    rnd = np.random.default_rng(2)
+    text = " ".join(f"w{i}" for i in rnd.integers(0, 1000, 200_000))
+    docs = spark.createDataFrame([("en", text)], "lang string, text string")
+    root = Path(output_root(spark).removeprefix("file:")) / "crema/phrases"
+    before = set(root.glob("*"))
+    assert P.frequent_phrases(docs).count() == 1000
+    (folder,) = set(root.glob("*")) - before
+    assert sum(file.stat().st_size for file in folder.rglob("*.parquet")) < len(text)
