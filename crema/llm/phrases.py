@@ -31,7 +31,6 @@ array_min(transform(sequence(1, words - 1), k -> struct(
     k, starts[k - 1] AS l, ends[words - k - 1] AS r)))
 """
 BLOCK_BYTES = 4 << 20  # text of one language numbered together
-STORED = pa.struct([("size", pa.int32()), ("bytes", pa.binary())])
 STORED_SQL = "struct<size: int, bytes: binary>"
 BUCKET_BLOCKS = 2  # blocks' worth of words whose phrases are counted together
 TILE = 1024  # ids along each side of a tile
@@ -96,6 +95,7 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield block(lang)
     for lang in list(waiting):
         yield block(lang)
+    pa.default_memory_pool().release_unused()  # the worker process lives on beside later steps
 
 
 def _packed(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
@@ -134,12 +134,12 @@ def _around(ids: np.ndarray, reach: int) -> np.ndarray:
     Rows end at the first rarer word on each side, after ``reach`` words or at a
     break; -1 fills them. Of equal words the leftmost is the rarer one.
     """
-    rows = np.full((2 * reach + 1, len(ids)), -1, np.int64)
+    rows = np.full((2 * reach + 1, len(ids)), -1, np.int32)
     rows[reach] = ids
     for step in (-1, 1):
         inside = ids >= 0
         for k in range(1, min(reach, len(ids) - 1) + 1):
-            near = np.full(len(ids), -1)
+            near = np.full(len(ids), -1, np.int32)
             near[max(0, -step * k) : len(ids) - max(0, step * k)] = ids[max(0, step * k) : len(ids) - max(0, -step * k)]
             inside = inside & (near >= 0) & (near < ids + (step > 0))
             rows[reach + step * k] = np.where(inside, near, -1)
@@ -155,7 +155,7 @@ def _merged(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for k, column in enumerate(rows[:, often]):
         parts[k > reach] = parts[k > reach] * base + column + 1
     left, right, counts = count_pairs(*parts)
-    unpacked = np.empty((len(rows), len(left)), np.int64)
+    unpacked = np.empty((len(rows), len(left)), np.int32)
     for k in reversed(range(len(rows))):
         part = right if k > reach else left
         unpacked[k] = part % base - 1
@@ -163,17 +163,28 @@ def _merged(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([unpacked, rows[:, ~often]], axis=1), np.concatenate([counts, np.ones(int((~often).sum()), np.int64)])
 
 
-def _deal_words(batches: Iterator[pa.RecordBatch], reach: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """All that is around a word, from every block, under the word's bucket."""
-    for batch in batches:
-        for row in batch["ids"]:
-            rows, counts = _merged(_around(_restored(row), reach))
-            bucket = rows[reach] % buckets
-            order = np.lexsort((rows[reach], bucket))
-            table = np.vstack([rows, counts])[:, order].astype("<i4")
-            found, starts = np.unique(bucket[order], return_index=True)
-            parts = [part.tobytes() for part in np.split(table, starts[1:], axis=1)] if len(found) else []
-            yield pa.record_batch([pa.array(found, pa.int64()), pa.array(parts, pa.binary())], ["bucket", "rows"])
+def _words_named(ids: np.ndarray, at: np.ndarray, name: np.ndarray) -> np.ndarray:
+    names = np.full(max(int(ids.max(initial=0)), int(at.max(initial=0))) + 2, -1)
+    names[at] = name
+    return names[ids]
+
+
+def _deal_words(blocks: pa.Table, names: pa.Table, reach: int, buckets: int) -> pa.Table:
+    """All that is around each frequent word of a block, under the word's bucket; rarer words become breaks.
+
+    ``names`` has the places of the frequent words in the block's list and their corpus-wide ids.
+    """
+    at, name = (names[column].to_numpy() for column in ("at", "id"))
+    found, parts = [], []
+    for row in blocks["ids"]:
+        rows, counts = _merged(_around(_squeezed(_words_named(_restored(row), at, name)), reach))
+        bucket = rows[reach] % buckets
+        order = np.lexsort((rows[reach], bucket))
+        table = np.vstack([rows, counts.astype(np.int32)])[:, order].astype("<i4", copy=False)
+        dealt, starts = np.unique(bucket[order], return_index=True)
+        found.extend(dealt.tolist())
+        parts.extend(table[:, start:end].tobytes() for start, end in zip(starts, [*starts[1:], len(order)]))
+    return pa.table({"bucket": pa.array(found, pa.int64()), "rows": pa.array(parts, pa.binary())})
 
 
 def _numbered(left: np.ndarray, right: np.ndarray, counts: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -213,22 +224,6 @@ def _count_phrases(bucket: pa.Table, reach: int, min_count: int) -> pa.Table:
     return pa.table({"ids": pa.array(phrases, pa.list_(pa.int64())), "n": pa.array(totals, pa.int64())})
 
 
-def _name_words(blocks: pa.Table, names: pa.Table) -> pa.Table:
-    """A block with the corpus-wide ids of its frequent words; rarer words become breaks."""
-    at, name = (names[column].to_numpy() for column in ("at", "id"))
-    return _each_block(blocks, lambda ids: _words_named(ids, at, name))
-
-
-def _words_named(ids: np.ndarray, at: np.ndarray, name: np.ndarray) -> np.ndarray:
-    names = np.full(max(int(ids.max(initial=0)), int(at.max(initial=0))) + 2, -1)
-    names[at] = name
-    return names[ids]
-
-
-def _each_block(blocks: pa.Table, change) -> pa.Table:
-    return pa.table({"block": blocks["block"], "ids": pa.chunked_array([_stored(_squeezed(change(_restored(ids)))) for ids in blocks["ids"]], STORED)})
-
-
 def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
     df.write.parquet(f"{folder}/{name}")
     return df.sparkSession.read.parquet(f"{folder}/{name}")
@@ -241,12 +236,6 @@ def _ranked(rows: DataFrame, *key: str) -> DataFrame:
     return running_total(chunked, "one", "level", list(key), "one", "id").drop("one", "level")
 
 
-def _renamed(blocks: DataFrame, names: DataFrame, rename) -> DataFrame:
-    """``blocks`` after ``rename``, which gets each block with its own part of ``names``."""
-    mine = blocks.select("block", "ids").groupBy("block")
-    return mine.cogroup(names.withColumnRenamed("block", "of_block").groupBy("of_block")).applyInArrow(rename, f"block long, ids {STORED_SQL}")
-
-
 def frequent_phrases(
     docs: DataFrame, *, max_words: int = 5, min_count: int = 100, text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
@@ -276,13 +265,26 @@ def frequent_phrases(
     listed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
         "block", "lang", F.col("at").cast("long").alias("at"), F.col("w.words").alias("phrase"), F.col("w.counts").alias("n")
     )
-    counted = listed.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    found = _written(_ranked(_written(counted, folder, "counts-1"), "lang", "phrase"), folder, "phrases-1").select(
+    # Words are shuffled once, with their places: rare ones are gone before ids are joined.
+    counted = (
+        listed.repartition("lang", "phrase")
+        .groupBy("lang", "phrase")
+        .agg(F.sum("n").alias("n"), F.collect_list(F.struct("block", "at")).alias("places"))
+        .where(F.col("n") >= min_count)
+    )
+    counted = _written(counted, folder, "counts-1")
+    found = _written(_ranked(counted.drop("places"), "lang", "phrase"), folder, "phrases-1").select(
         F.array("id").alias("ids"), "lang", "phrase", F.col("phrase").alias("last"), "n", F.array("n").alias("starts"), F.array("n").alias("ends")
     )
-    names = listed.join(found.select("lang", "phrase", F.col("ids")[0].alias("id")), ["lang", "phrase"]).select("block", "at", "id")
+    ids = found.select("lang", "phrase", F.col("ids")[0].alias("id"))
+    names = counted.join(ids, ["lang", "phrase"]).select(F.inline("places"), "id")
     reach, buckets = max_words - 1, blocks.count() // BUCKET_BLOCKS + 1
-    dealt = _renamed(blocks, names, _name_words).mapInArrow(lambda rows: _deal_words(rows, reach, buckets), "bucket long, rows binary")
+    dealt = (
+        blocks.select("block", "ids")
+        .groupBy("block")
+        .cogroup(names.withColumnRenamed("block", "of_block").groupBy("of_block"))
+        .applyInArrow(lambda texts, ids: _deal_words(texts, ids, reach, buckets), "bucket long, rows binary")
+    )
     longer = dealt.groupBy("bucket").applyInArrow(lambda rows: _count_phrases(rows, reach, min_count), "ids array<long>, n long")
     longer = _written(longer, folder, "counts")
     levels = [found]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -85,3 +86,15 @@ def test_rare_pairs_of_frequent_words_are_not_stored(spark):
     assert P.frequent_phrases(docs).count() == 1000
     (folder,) = set(root.glob("*")) - before
     assert sum(file.stat().st_size for file in folder.rglob("*.parquet")) < len(text)
+
+
+def test_words_around_each_word_take_little_memory():
+    """Several tasks share a machine, so a block may need no more than a few times its rows of numbers."""
+    ids = np.minimum(np.random.default_rng(3).zipf(1.3, 500_000), 20_000) - 1
+    tracemalloc.start()
+    try:
+        P._merged(P._around(ids, 4))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * len(ids)
